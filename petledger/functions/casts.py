@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from petledger import schema
 
 # Integer text: optional sign, ASCII digits, optional fraction that is dropped.
-_INTEGER = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+_INTEGER = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0B\f\r]*$"
 # Decimal text: optional sign, digits with an optional point, optional exponent.
-_DECIMAL = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+_DECIMAL = r"^[ \t\n\x0B\f\r]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$"
 # Dates are month/day/four-digit year, one or two digits for month and day.
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 

@@ -82,3 +82,13 @@ def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Colum
         (n >= 2) & (vx > 0) & (vy > 0),
         cxy.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")),
     )
+
+
+def with_grand_total(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``df`` with column ``name`` = the sum of ``value`` over all its rows.
+
+    The total is a one-row aggregate joined back on a constant key; a single
+    row is a proven-small broadcast side.
+    """
+    total = df.agg(F.sum(value).alias(name)).withColumn("__one", F.lit(1))
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one").drop("__one")

@@ -30,12 +30,17 @@ def number_rows(
     order: list[Column],
     name: str,
     num_partitions: int | None = None,
+    running: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add bigint column ``name`` numbering the rows 1..N in ``order``.
 
     ``order`` must be total (append unique or all-column tie-breaks); rows that
     tie on every order column receive consecutive numbers in arbitrary order.
+    ``running`` maps value columns to output columns holding the sum of that
+    value over this row and every earlier row; each partition sums its own
+    rows and adds the broadcast totals of the partitions before it.
     """
+    running = running or {}
     n = num_partitions or shuffle_partitions(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
@@ -46,20 +51,34 @@ def number_rows(
     # monotonically_increasing_id packs (partition << 33) + index in partition.
     ranged = ranged.withColumn(_ROW, F.col(_ROW) - F.shiftleft(F.col(_PART).cast("bigint"), 33))
     ranged = materialize(ranged, "numbered")
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__rows"))
-    offsets = counts.select(
+    totals = ranged.groupBy(_PART).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.sum(v).alias(f"__sum_{i}") for i, v in enumerate(running)],
+    )
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a window over it is bounded by the partition count.
+    offsets = totals.select(
         _PART,
-        (
-            F.sum("__rows").over(
-                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias(_OFFSET),
-    ).fillna(0, subset=[_OFFSET])
-    return (
-        ranged.join(F.broadcast(offsets), _PART, "inner")
-        .withColumn(name, F.col(_OFFSET) + F.col(_ROW) + F.lit(1))
-        .drop(_PART, _ROW, _OFFSET)
+        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias(_OFFSET),
+        *[F.sum(f"__sum_{i}").over(before).alias(f"__before_{i}") for i in range(len(running))],
     )
+    out = ranged.join(F.broadcast(offsets), _PART, "inner").withColumn(
+        name, F.col(_OFFSET) + F.col(_ROW) + F.lit(1)
+    )
+    if running:
+        within = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        for i, (value, target) in enumerate(running.items()):
+            own = F.sum(value).over(within)
+            out = out.withColumn(
+                target,
+                F.when(F.col(f"__before_{i}").isNull(), own).otherwise(
+                    F.col(f"__before_{i}") + F.coalesce(own, F.lit(0))
+                ),
+            )
+        out = out.drop(*[f"__before_{i}" for i in range(len(running))])
+    return out.drop(_PART, _ROW, _OFFSET)
 
 
 def dense_ids(df: DataFrame, order: list[Column], name: str) -> DataFrame:
