@@ -22,6 +22,14 @@ _DECIMAL = r"^[ \t\n\x0B\f\r]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
+_BLANK = r"^[ \t\n\x0B\f\r]*$"
+
+
+def is_blank(c: Column) -> Column:
+    """True for text that is empty after trimming white space (null stays null)."""
+    return c.rlike(_BLANK)
+
+
 def _integer_text(c: Column) -> Column:
     return F.when(c.rlike(_INTEGER), F.regexp_extract(c, _INTEGER, 1))
 

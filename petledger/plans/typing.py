@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petledger import schema
-from petledger.functions.casts import is_converted_column, lenient_bigint, typed_column
+from petledger.functions.casts import is_blank, is_converted_column, lenient_bigint, typed_column
 from petledger.operators.numbering import number_rows
 
 CONVERTED_COLUMNS = [c for c in schema.EXPORT_COLUMNS if is_converted_column(c)]
@@ -46,8 +46,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
 def is_rejected(name: str) -> Column:
     """True when the raw cell of ``name`` is non-blank text that its conversion turns to null."""
     raw = F.col(name)
-    blank = F.trim(raw) == ""
-    return raw.isNotNull() & ~blank & typed_column(name).isNull()
+    return raw.isNotNull() & ~is_blank(raw) & typed_column(name).isNull()
 
 
 def rejected_cells(numbered: DataFrame) -> DataFrame:

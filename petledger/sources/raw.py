@@ -27,9 +27,22 @@ def raw_lines(df: DataFrame) -> DataFrame:
     return df.select(*cols, F.col(schema.SOURCE_FILE), F.col(schema.FILE_MODIFIED_AT))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame read as fewer partitions than the cluster has cores.
+
+    A feed landed as one large file (or one row group) is read by one task;
+    every per-line step after it would run on one core. Large feeds read as
+    many partitions already and pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed already landed as a table (parquet) with its lineage columns."""
-    return raw_lines(spark.read.parquet(path))
+    return spread(raw_lines(spark.read.parquet(path)))
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

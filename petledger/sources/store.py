@@ -7,6 +7,10 @@ published by appending one small marker row to ``<root>/<name>/_published``.
 Readers take the newest published version, so a table is swapped in whole: a
 failed or repeated write never shows half a table or duplicate rows, and
 nothing already written is deleted.
+
+Besides whole versions, a table takes appended parts (each its own folder,
+published the same way) and can adopt an existing parquet folder as its base
+version without copying it.
 """
 
 from __future__ import annotations
@@ -39,8 +43,13 @@ class VersionedStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as a new version of ``name`` and publish it; returns the version."""
+    def _publish(self, name: str, version: str, path: str, mode: str) -> None:
+        marker = self.spark.createDataFrame(
+            [(version, path, mode)], "version string, path string, mode string"
+        )
+        marker.coalesce(1).write.mode("append").json(f"{self._table(name)}/{_PUBLISHED}")
+
+    def _new_version(self, df: DataFrame, name: str, mode: str) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         path = f"{self._table(name)}/v={version}"
         writer = df.write.mode("errorifexists")
@@ -48,36 +57,61 @@ class VersionedStore:
             writer.parquet(path)
         else:
             writer.text(path)
-        marker = self.spark.createDataFrame([(version, path)], "version string, path string")
-        marker.coalesce(1).write.mode("append").json(f"{self._table(name)}/{_PUBLISHED}")
+        self._publish(name, version, path, mode)
         return version
 
-    def latest_path(self, name: str) -> str:
-        """Folder of the newest published version of ``name``."""
+    def write(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` as a new whole version of ``name`` and publish it; returns the version."""
+        return self._new_version(df, name, "replace")
+
+    def append(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` as a new part of ``name``'s current version and publish it."""
+        return self._new_version(df, name, "append")
+
+    def adopt(self, path: str, name: str) -> None:
+        """Publish the existing parquet folder ``path`` as a whole version of ``name``, uncopied."""
+        self._publish(name, f"{time.time_ns():020d}-{uuid.uuid4().hex}", path, "replace")
+
+    def current_paths(self, name: str) -> list[str]:
+        """Folders making up ``name``: its newest whole version and every part appended after it."""
         try:
-            markers = self.spark.read.schema("version string, path string").json(
+            markers = self.spark.read.schema("version string, path string, mode string").json(
                 f"{self._table(name)}/{_PUBLISHED}"
             )
-            row = markers.orderBy(F.col("version").desc()).select("path").first()
+            rows = markers.orderBy("version").collect()
         except Exception as exc:
             raise TableNotFound(name) from exc
-        if row is None:
+        paths: list[str] = []
+        for row in rows:
+            if row["mode"] == "append":
+                paths.append(row["path"])
+            else:
+                paths = [row["path"]]
+        if not paths:
             raise TableNotFound(name)
-        return row["path"]
+        return paths
+
+    def latest_path(self, name: str) -> str:
+        """Folder of the newest published whole version of ``name``."""
+        return self.current_paths(name)[0]
 
     def exists(self, name: str) -> bool:
         try:
-            self.latest_path(name)
+            self.current_paths(name)
             return True
         except TableNotFound:
             return False
 
     def read(self, name: str) -> DataFrame:
-        """The newest published version of ``name``."""
-        path = self.latest_path(name)
+        """The current contents of ``name``: newest version plus later appended parts."""
+        paths = self.current_paths(name)
         if self.fmt == "parquet":
-            return self.spark.read.parquet(path)
-        return self.spark.read.text(path)
+            return self.spark.read.parquet(*paths)
+        return self.spark.read.text(paths)
+
+    def scoped(self, scope: str) -> VersionedStore:
+        """A store of the same format in sub-folder ``scope``."""
+        return VersionedStore(self.spark, f"{self.root}/{scope}", self.fmt)
 
 
 def _root(spark: SparkSession, key: str, leaf: str) -> str:
