@@ -108,6 +108,15 @@ def dim_customer_merge(spark: SparkSession, folder: str, store: VersionedStore |
     )
 
 
+def dim_seller_merge(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
+    """Seller dimension with the raw feed's new sellers added."""
+    return _merge_job(
+        spark, folder, "dim_seller",
+        lambda ex, raw: merge_by_id(ex, raw, "sale_seller_id", "seller_id", schema.SELLER_ATTRS),
+        store,
+    )
+
+
 def dim_supplier_merge(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
     """Supplier dimension with new (name, city, country) groups given the next ids."""
     return _merge_job(

@@ -269,6 +269,17 @@ def rating_quantity_correlation(fact: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def _when_any(row: DataFrame, rows: DataFrame) -> DataFrame:
+    """The one-row frame ``row``, or no row at all when ``rows`` is empty."""
+    present = rows.agg(F.count(F.lit(1)).alias("__rows")).withColumn("__one", F.lit(1))
+    return (
+        row.withColumn("__one", F.lit(1))
+        .join(F.broadcast(present), "__one")
+        .filter(F.col("__rows") > 0)
+        .drop("__one", "__rows")
+    )
+
+
 def report_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Best and worst rated, most reviewed, and the rating to quantity correlation."""
     totals = product_totals(fact, products)
@@ -277,7 +288,9 @@ def report_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
         "highest_rating": top_k(totals, 10, [F.col("avg_rating").desc_nulls_last(), pid]),
         "lowest_rating": top_k(totals, 10, [F.col("avg_rating").asc_nulls_first(), pid]),
         "most_reviews": top_k(totals, 10, [F.col("total_reviews").desc_nulls_last(), pid]),
-        "rating_sales_correlation": rating_quantity_correlation(fact, products),
+        "rating_sales_correlation": _when_any(
+            rating_quantity_correlation(fact, products), totals
+        ),
     }
     return stack_metrics(schema.REPORT_SCHEMAS["report_product_quality"], blocks)
 

@@ -23,18 +23,20 @@ from petledger import schema
 from petledger.operators.first_row import first_per_key
 from petledger.operators.numbering import dense_ids
 
-_FIRST = [F.col(schema.ROW_NUMBER).asc()]
+def _first():
+    """Order that puts a key's first line first."""
+    return [F.col(schema.ROW_NUMBER).asc()]
 
 
 def dim_customer(typed: DataFrame) -> DataFrame:
     """One row per ``sale_customer_id`` with its first line's nine attributes."""
-    first = first_per_key(typed, ["sale_customer_id"], _FIRST)
+    first = first_per_key(typed, ["sale_customer_id"], _first())
     return first.select(F.col("sale_customer_id").alias("customer_id"), *schema.CUSTOMER_ATTRS)
 
 
 def dim_seller(typed: DataFrame) -> DataFrame:
     """One row per ``sale_seller_id`` with its first line's five attributes."""
-    first = first_per_key(typed, ["sale_seller_id"], _FIRST)
+    first = first_per_key(typed, ["sale_seller_id"], _first())
     return first.select(F.col("sale_seller_id").alias("seller_id"), *schema.SELLER_ATTRS)
 
 
@@ -44,14 +46,14 @@ def _natural_order(key: list[str]):
 
 def dim_supplier(typed: DataFrame) -> DataFrame:
     """One row per (name, city, country), null a value, with dense ids in key order."""
-    first = first_per_key(typed, schema.SUPPLIER_KEY, _FIRST).select(*schema.SUPPLIER_ATTRS)
+    first = first_per_key(typed, schema.SUPPLIER_KEY, _first()).select(*schema.SUPPLIER_ATTRS)
     numbered = dense_ids(first, _natural_order(schema.SUPPLIER_KEY), "supplier_id")
     return numbered.select("supplier_id", *schema.SUPPLIER_ATTRS)
 
 
 def dim_store(typed: DataFrame) -> DataFrame:
     """One row per (name, city, country), null a value, with dense ids in key order."""
-    first = first_per_key(typed, schema.STORE_KEY, _FIRST).select(*schema.STORE_ATTRS)
+    first = first_per_key(typed, schema.STORE_KEY, _first()).select(*schema.STORE_ATTRS)
     numbered = dense_ids(first, _natural_order(schema.STORE_KEY), "store_id")
     return numbered.select("store_id", *schema.STORE_ATTRS)
 
@@ -68,7 +70,7 @@ def supplier_lookup(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def dim_product(typed: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per ``sale_product_id``; the supplier is that of its first line."""
-    first = first_per_key(typed, ["sale_product_id"], _FIRST)
+    first = first_per_key(typed, ["sale_product_id"], _first())
     linked = supplier_lookup(first, suppliers)
     return linked.select(
         F.col("sale_product_id").alias("product_id"), "supplier_id", *schema.PRODUCT_ATTRS

@@ -35,8 +35,12 @@ FEED_SCHEMA = T.StructType(
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw lines of the parquet files under ``path`` (a folder or glob), as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
+    """Raw lines of the parquet files under ``path`` (a folder, searched recursively, or a glob), as a stream."""
+    reader = (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return raw_lines(reader.parquet(path))
