@@ -31,7 +31,7 @@ def test_first_per_key_limits_groups_before_the_shuffle(spark):
     assert p.index("WindowGroupLimit") < p.rindex("Exchange") or p.count("WindowGroupLimit") >= 2
 
 
-def test_typed_feed_scan_prunes_columns(spark, tmp_path):
+def test_typed_feed_scan_prunes_columns(spark):
     from conftest import data_dir
 
     from petledger.plans.jobs import raw_feed
