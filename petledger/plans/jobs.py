@@ -23,9 +23,9 @@ from petledger.sources.warehouse import Warehouse, row_fingerprint
 FEED = "sale_file_rows"
 
 
-def raw_feed(spark: SparkSession, folder: str) -> DataFrame:
+def raw_feed(spark: SparkSession, folder: str, spread_small: bool = True) -> DataFrame:
     """The raw export lines of ``folder``, checked for all 50 export columns."""
-    return read_feed(spark, f"{folder.rstrip('/')}/{FEED}.parquet")
+    return read_feed(spark, f"{folder.rstrip('/')}/{FEED}.parquet", spread_small)
 
 
 def star_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -35,7 +35,7 @@ def star_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def load_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Type and number every raw line, write the typed table once, and return it read back."""
     store = warehouse(spark)
-    store.write(type_and_number(raw_feed(spark, folder)), "typed_sales")
+    store.write(type_and_number(raw_feed(spark, folder, spread_small=False)), "typed_sales")
     return store.read("typed_sales")
 
 
@@ -219,7 +219,7 @@ ETL_TABLES = [
 
 def etl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole load over the folder's raw feed; row count of every written table."""
-    written = run_etl(spark, raw_feed(spark, folder))
+    written = run_etl(spark, raw_feed(spark, folder, spread_small=False))
     return _counts({name: written[name] for name in ETL_TABLES})
 
 

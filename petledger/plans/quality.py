@@ -36,7 +36,7 @@ def _numbered_typed(raw: DataFrame) -> DataFrame:
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank raw cell whose conversion fails, written to the quarantine table."""
-    rejects = rejected_cells(number_lines(raw_feed(spark, folder)))
+    rejects = rejected_cells(number_lines(raw_feed(spark, folder, spread_small=False)))
     store = warehouse(spark)
     store.write(rejects, "load_rejects")
     return store.read("load_rejects")
@@ -101,7 +101,7 @@ def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     distinct values with their earliest line number; only those small rows
     are grouped per key and column.
     """
-    typed = _numbered_typed(raw_feed(spark, folder))
+    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False))
     structs = []
     for entity, (key, attrs) in _ENTITIES.items():
         for a in attrs:
@@ -131,7 +131,9 @@ def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_supplier_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: its lines and how many name a supplier other than its first-seen one."""
-    typed = _numbered_typed(raw_feed(spark, folder)).filter(F.col("sale_product_id").isNotNull())
+    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False)).filter(
+        F.col("sale_product_id").isNotNull()
+    )
     per_triple = typed.groupBy("sale_product_id", *schema.SUPPLIER_KEY).agg(
         F.count(F.lit(1)).alias("lines"), F.min(schema.ROW_NUMBER).alias("first_line")
     )
@@ -259,7 +261,7 @@ def sales_after_expiry(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines and revenue against the fact built from them: none lost, revenue kept."""
     store = warehouse(spark)
-    store.write(_numbered_typed(raw_feed(spark, folder)), "typed_sales")
+    store.write(_numbered_typed(raw_feed(spark, folder, spread_small=False)), "typed_sales")
     typed = store.read("typed_sales")
     fact = star_build.fact_sales(typed, star_build.dim_store(typed), star_build.dim_date(typed))
     raw_side = typed.agg(
@@ -297,4 +299,4 @@ def late_lines(typed: DataFrame, days: int = 30) -> DataFrame:
 
 def late_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines that arrived more than 30 days after their sale date."""
-    return late_lines(_numbered_typed(raw_feed(spark, folder)))
+    return late_lines(_numbered_typed(raw_feed(spark, folder, spread_small=False)))

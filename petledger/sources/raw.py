@@ -40,9 +40,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a feed already landed as a table (parquet) with its lineage columns."""
-    return spread(raw_lines(spark.read.parquet(path)))
+def read_feed(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+    """Read a feed already landed as a table (parquet) with its lineage columns.
+
+    Callers that range-partition the lines next (numbering) pass
+    ``spread_small=False``: that shuffle spreads the lines already.
+    """
+    lines = raw_lines(spark.read.parquet(path))
+    return spread(lines) if spread_small else lines
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
