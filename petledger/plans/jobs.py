@@ -8,6 +8,9 @@ a table write it to the warehouse or serving store of the session (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +181,17 @@ def fact_revenue_total(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent write-and-read-back steps as concurrent Spark jobs.
+
+    Each step is its own job; running them from a few driver threads lets the
+    scheduler fill the cluster with tasks of several small jobs at once.
+    """
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 6)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_etl(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
     """The whole load: typed table, star, star read back, six served reports.
 
@@ -190,23 +204,37 @@ def run_etl(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
     typed = store.read("typed_sales")
     written = {"typed_sales": typed}
     star = star_build.build_star(typed)
-    # Dimensions first: the fact's lookups then read the written store and date tables.
-    for name in ["dim_supplier", "dim_store", "dim_date"]:
-        store.write(star[name], name)
-        written[name] = store.read(name)
+
+    def persist(name: str, df: DataFrame):
+        def step() -> DataFrame:
+            store.write(df, name)
+            return store.read(name)
+
+        return step
+
+    # Dimensions first: the product and fact lookups then read the written tables.
+    written.update(
+        _concurrently(
+            {n: persist(n, star[n]) for n in ["dim_supplier", "dim_store", "dim_date", "dim_customer", "dim_seller"]}
+        )
+    )
     star["dim_product"] = star_build.dim_product(typed, written["dim_supplier"])
     star["fact_sales"] = star_build.fact_sales(typed, written["dim_store"], written["dim_date"])
-    for name in ["dim_customer", "dim_seller", "dim_product", "fact_sales"]:
-        store.write(star[name], name)
-        written[name] = store.read(name)
+    written.update(_concurrently({n: persist(n, star[n]) for n in ["dim_product", "fact_sales"]}))
     persisted = {name: written[name] for name in schema.STAR_TABLES}
     served = serving_store(spark)
-    for name, df in reports.build_reports(persisted).items():
-        required = reports.REQUIRED_COLUMNS.get(name)
-        if required:
-            reports.check_required(df, required, name)
-        write_served(served, df, name)
-        written[name] = read_served(served, name, served_schema(df.schema))
+
+    def serve(name: str, df: DataFrame):
+        def step() -> DataFrame:
+            required = reports.REQUIRED_COLUMNS.get(name)
+            if required:
+                reports.check_required(df, required, name)
+            write_served(served, df, name)
+            return read_served(served, name, served_schema(df.schema))
+
+        return step
+
+    written.update(_concurrently({n: serve(n, df) for n, df in reports.build_reports(persisted).items()}))
     return written
 
 
