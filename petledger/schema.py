@@ -24,6 +24,21 @@ EXPORT_COLUMNS = [
     "supplier_address", "supplier_city", "supplier_country",
 ]
 
+# The same 50 columns grouped by entity: the order of the streamed typed table.
+ENTITY_ORDER = (
+    ["id"]
+    + [c for c in EXPORT_COLUMNS if c.startswith("customer_")]
+    + [c for c in EXPORT_COLUMNS if c.startswith("seller_")]
+    + ["sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity",
+       "sale_total_price"]
+    + [c for c in EXPORT_COLUMNS if c.startswith("store_")]
+    + ["product_name", "product_category", "product_price", "product_quantity", "pet_category",
+       "product_weight", "product_color", "product_size", "product_brand", "product_material",
+       "product_description", "product_rating", "product_reviews", "product_release_date",
+       "product_expiry_date"]
+    + [c for c in EXPORT_COLUMNS if c.startswith("supplier_")]
+)
+
 # Lineage columns carried next to the export columns.
 SOURCE_FILE = "source_file"
 FILE_MODIFIED_AT = "file_modified_at"

@@ -117,7 +117,7 @@ def streaming_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's raw feed into a typed table; returns the table once caught up."""
     table = scratch_path(spark, "typed-stream")
     start_ingest(feed_stream(spark, _feed_glob(folder)), table, scratch_path(spark, "ingest-ckpt")).awaitTermination()
-    cols = [c for c in schema.EXPORT_COLUMNS] + [schema.SOURCE_FILE, schema.FILE_MODIFIED_AT]
+    cols = schema.ENTITY_ORDER + [schema.SOURCE_FILE, schema.FILE_MODIFIED_AT]
     return spark.read.parquet(table).select(*cols)
 
 
