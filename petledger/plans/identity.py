@@ -5,8 +5,12 @@ normalised e-mails, found by alternating min-label propagation: every e-mail
 takes the smallest label of its ids, every id the smallest label of its
 e-mails, until no label changes. Each round is two aggregations over the
 edge list (combined map-side, so an e-mail shared by a third of all ids still
-ships one row per map task), and the labels are checkpointed every round so
-the lineage stays one round deep. Rounds are bounded by the graph's diameter.
+ships one row per map task) followed by one pointer jump: an id whose label
+is another id takes that id's label too, which halves label chains, so long
+chains of linked ids converge in a number of rounds that grows with the
+logarithm of their length. Labels are checkpointed every round so the lineage
+stays one round deep. The join on labels meets the largest group's label on
+many rows; adaptive execution splits that skewed partition.
 """
 
 from __future__ import annotations
@@ -36,12 +40,19 @@ def connected_ids(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) ->
     for _ in range(max_rounds):
         email_label = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
         proposed = edges.join(email_label, "email").groupBy("customer_id").agg(F.min("label").alias("proposed"))
+        stepped = labels.join(proposed, "customer_id", "left").select(
+            "customer_id",
+            F.least("label", F.coalesce("proposed", "label")).alias("stepped"),
+            F.col("label").alias("old_label"),
+        )
+        # Pointer jump: one row per distinct label, looked up as an id.
+        label_of_label = stepped.select(F.col("customer_id").alias("stepped"), F.col("stepped").alias("jumped"))
         updated = (
-            labels.join(proposed, "customer_id", "left")
+            stepped.join(label_of_label, "stepped", "left")
             .select(
                 "customer_id",
-                F.least("label", F.coalesce("proposed", "label")).alias("new_label"),
-                F.col("label").alias("old_label"),
+                F.least("stepped", F.coalesce("jumped", "stepped")).alias("new_label"),
+                "old_label",
             )
             .checkpoint()
         )
