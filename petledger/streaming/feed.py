@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petledger import schema
 from petledger.operators.metrics import top_k
+from petledger.plans.quality import late_lines
 from petledger.plans.typing import type_lines
 from petledger.session import scratch_path
 from petledger.sources.raw import raw_lines
@@ -61,6 +62,23 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, once: bool
     return writer.start()
 
 
+def start_late_lines(
+    stream: DataFrame, table_path: str, checkpoint: str, days: int = 30, once: bool = True
+) -> StreamingQuery:
+    """Append streamed lines that landed more than ``days`` days after their sale date.
+
+    The same rule as the batch audit, applied line by line with no state; a
+    stream cannot number lines globally, so rows carry their file instead of
+    a line number.
+    """
+    writer = (
+        late_lines(typed_stream(stream), days).writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).option("path", table_path)
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def monthly_totals(stream: DataFrame) -> DataFrame:
     """Running lines, quantity and revenue per sale month over the typed stream."""
     typed = typed_stream(stream).filter(F.col("sale_date").isNotNull())

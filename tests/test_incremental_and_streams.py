@@ -76,3 +76,18 @@ def test_monthly_stream_state_survives_restart(spark, scratch_dir):
     a = sorted(tuple(r) for r in store.read("m").collect())
     b = sorted(tuple(r) for r in one_run.collect())
     assert a == b
+
+
+def test_late_lines_stream_matches_batch_audit(spark, scratch_dir):
+    from petledger.plans.quality import late_sale_lines
+
+    folder = data_dir("sf0.001")
+    files = [r[0] for r in spark.read.parquet(f"{folder}/sale_file_rows.parquet").select(schema.SOURCE_FILE).distinct().collect()]
+    landing = os.path.join(scratch_dir, "landing")
+    land_files(spark, folder, landing, files)
+    table = os.path.join(scratch_dir, "late")
+    feed.start_late_lines(feed.feed_stream(spark, landing, files_per_batch=2), table, os.path.join(scratch_dir, "ck")).awaitTermination()
+    streamed = spark.read.parquet(table)
+    batch = late_sale_lines(spark, folder).drop(schema.ROW_NUMBER)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
