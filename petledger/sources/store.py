@@ -39,6 +39,9 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # Folders of tables this object published itself, so reading them back
+        # needs no listing of the markers.
+        self._published: dict[str, list[str]] = {}
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,6 +61,10 @@ class VersionedStore:
         else:
             writer.text(path)
         self._publish(name, version, path, mode)
+        if mode == "replace":
+            self._published[name] = [path]
+        elif name in self._published:
+            self._published[name].append(path)
         return version
 
     def write(self, df: DataFrame, name: str) -> str:
@@ -71,9 +78,12 @@ class VersionedStore:
     def adopt(self, path: str, name: str) -> None:
         """Publish the existing parquet folder ``path`` as a whole version of ``name``, uncopied."""
         self._publish(name, f"{time.time_ns():020d}-{uuid.uuid4().hex}", path, "replace")
+        self._published[name] = [path]
 
     def current_paths(self, name: str) -> list[str]:
         """Folders making up ``name``: its newest whole version and every part appended after it."""
+        if name in self._published:
+            return list(self._published[name])
         try:
             markers = self.spark.read.schema("version string, path string, mode string").json(
                 f"{self._table(name)}/{_PUBLISHED}"
