@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from petledger import schema
 from petledger.plans import reports, star_build
 from petledger.plans.typing import typed_sales as type_and_number
-from petledger.sources.raw import read_feed
+from petledger.sources.raw import read_feed, scan_width
 from petledger.sources.serving import read_served, served_schema, write_served
 from petledger.sources.star import read_table
 from petledger.sources.store import serving_store, warehouse
@@ -38,7 +38,8 @@ def star_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def load_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Type and number every raw line, write the typed table once, and return it read back."""
     store = warehouse(spark)
-    store.write(type_and_number(raw_feed(spark, folder, spread_small=False)), "typed_sales")
+    raw = raw_feed(spark, folder, spread_small=False)
+    store.write(type_and_number(raw, scan_width(raw)), "typed_sales")
     return store.read("typed_sales")
 
 
@@ -192,7 +193,7 @@ def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFr
         return {name: f.result() for name, f in futures.items()}
 
 
-def run_etl(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
+def run_etl(spark: SparkSession, raw: DataFrame, num_partitions: int | None = None) -> dict[str, DataFrame]:
     """The whole load: typed table, star, star read back, six served reports.
 
     Every table is written as a new version and swapped in whole, so a rerun
@@ -200,7 +201,7 @@ def run_etl(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
     Returns each written table as read back.
     """
     store = warehouse(spark)
-    store.write(type_and_number(raw), "typed_sales")
+    store.write(type_and_number(raw, num_partitions), "typed_sales")
     typed = store.read("typed_sales")
     written = {"typed_sales": typed}
     star = star_build.build_star(typed)
@@ -247,7 +248,8 @@ ETL_TABLES = [
 
 def etl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole load over the folder's raw feed; row count of every written table."""
-    written = run_etl(spark, raw_feed(spark, folder, spread_small=False))
+    raw = raw_feed(spark, folder, spread_small=False)
+    written = run_etl(spark, raw, scan_width(raw))
     return _counts({name: written[name] for name in ETL_TABLES})
 
 

@@ -24,19 +24,22 @@ from petledger.plans.typing import (
     rejected_cells,
     type_lines,
 )
+from petledger.sources.raw import scan_width
 from petledger.sources.star import read_table
 from petledger.sources.store import warehouse
 
 
 def _numbered_typed(raw: DataFrame) -> DataFrame:
     return type_lines(
-        number_lines(raw), keep=(schema.SOURCE_FILE, schema.ROW_NUMBER, schema.FILE_MODIFIED_AT)
+        number_lines(raw, scan_width(raw)),
+        keep=(schema.SOURCE_FILE, schema.ROW_NUMBER, schema.FILE_MODIFIED_AT),
     )
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank raw cell whose conversion fails, written to the quarantine table."""
-    rejects = rejected_cells(number_lines(raw_feed(spark, folder, spread_small=False)))
+    raw = raw_feed(spark, folder, spread_small=False)
+    rejects = rejected_cells(number_lines(raw, scan_width(raw)))
     store = warehouse(spark)
     store.write(rejects, "load_rejects")
     return store.read("load_rejects")

@@ -23,9 +23,14 @@ def line_order() -> list[Column]:
     ]
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines with ``source_row_number`` 1..N in :func:`line_order`."""
-    return number_rows(raw, line_order(), schema.ROW_NUMBER)
+def number_lines(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Raw lines with ``source_row_number`` 1..N in :func:`line_order`.
+
+    ``num_partitions`` sets how many ranges the lines are split into; pass
+    the input's split count (:func:`petledger.sources.raw.scan_width`) so
+    each range stays about the size of one input split.
+    """
+    return number_rows(raw, line_order(), schema.ROW_NUMBER, num_partitions)
 
 
 def typed_columns() -> list[Column]:
@@ -38,9 +43,9 @@ def type_lines(raw: DataFrame, keep: tuple[str, ...] = (schema.SOURCE_FILE,)) ->
     return raw.select(*typed_columns(), *[F.col(c) for c in keep])
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
+def typed_sales(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every raw line typed and numbered; no line dropped, repeated lines kept."""
-    return type_lines(number_lines(raw), keep=(schema.SOURCE_FILE, schema.ROW_NUMBER))
+    return type_lines(number_lines(raw, num_partitions), keep=(schema.SOURCE_FILE, schema.ROW_NUMBER))
 
 
 def is_rejected(name: str) -> Column:

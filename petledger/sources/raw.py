@@ -40,6 +40,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def scan_width(df: DataFrame) -> int:
+    """Ranges to split a scanned feed into: its input split count, at least the shuffle width.
+
+    Input splits are sized by ``spark.sql.files.maxPartitionBytes``, so a
+    range per split keeps each numbered range near one split's size however
+    large the feed grows. Meant for a plain scan (no shuffle below it).
+    """
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, df.rdd.getNumPartitions())
+
+
 def read_feed(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
     """Read a feed already landed as a table (parquet) with its lineage columns.
 

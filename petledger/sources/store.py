@@ -19,7 +19,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petledger.session import checkpoint_root
 
