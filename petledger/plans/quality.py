@@ -105,23 +105,19 @@ def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     are grouped per key and column.
     """
     typed = _numbered_typed(raw_feed(spark, folder, spread_small=False))
-    structs = []
-    for entity, (key, attrs) in _ENTITIES.items():
-        for a in attrs:
-            structs.append(
-                F.when(
-                    F.col(key).isNotNull(),
-                    F.struct(
-                        F.lit(entity).alias("entity"),
-                        F.col(key).alias("entity_id"),
-                        F.lit(a).alias("column_name"),
-                        F.col(a).cast("string").alias("value"),
-                    ),
-                )
-            )
-    cells = typed.select(
-        F.col(schema.ROW_NUMBER), F.explode(F.filter(F.array(*structs), lambda x: x.isNotNull())).alias("c")
-    ).select(schema.ROW_NUMBER, "c.*")
+    structs = [
+        F.struct(
+            F.lit(entity).alias("entity"),
+            F.col(key).alias("entity_id"),
+            F.lit(a).alias("column_name"),
+            F.col(a).cast("string").alias("value"),
+        )
+        for entity, (key, attrs) in _ENTITIES.items()
+        for a in attrs
+    ]
+    cells = typed.select(F.col(schema.ROW_NUMBER), F.inline(F.array(*structs))).filter(
+        F.col("entity_id").isNotNull()
+    )
     distinct_values = cells.groupBy("entity", "entity_id", "column_name", "value").agg(
         F.min(schema.ROW_NUMBER).alias("first_line")
     )
