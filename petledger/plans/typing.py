@@ -57,12 +57,16 @@ def is_rejected(name: str) -> Column:
 def rejected_cells(numbered: DataFrame) -> DataFrame:
     """One row per (line, converted column) whose non-blank text fails to convert.
 
-    The cells are unpivoted with one ``explode`` per line over the converted
-    columns only, filtered to the rejects, so no wide intermediate is kept.
+    The converted columns of each line are unpivoted into cells with
+    ``inline`` and filtered to the rejects, so no wide intermediate is kept.
     """
     cells = F.array(
         *[
-            F.when(is_rejected(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).alias("raw_value"),
+                is_rejected(c).alias("rejected"),
+            )
             for c in CONVERTED_COLUMNS
         ]
     )
@@ -70,6 +74,7 @@ def rejected_cells(numbered: DataFrame) -> DataFrame:
     if schema.ROW_NUMBER in numbered.columns:
         keep.append(F.col(schema.ROW_NUMBER))
     return (
-        numbered.select(*keep, F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("cell"))
-        .select(*keep, "cell.column_name", "cell.raw_value")
+        numbered.select(*keep, F.inline(cells))
+        .filter(F.col("rejected"))
+        .select(*keep, "column_name", "raw_value")
     )
