@@ -39,3 +39,16 @@ def test_typed_feed_scan_prunes_columns(spark):
     raw = raw_feed(spark, data_dir("sf0.001")).select("sale_product_id")
     p = plan(raw)
     assert "ReadSchema: struct<sale_product_id:string>" in p
+
+
+def test_report_filters_reach_the_scan(spark):
+    from conftest import data_dir
+
+    from petledger.plans import reports
+    from petledger.sources.star import read_table
+
+    folder = data_dir("sf0.001")
+    df = reports.report_time_sales(read_table(spark, folder, "fact_sales"), read_table(spark, folder, "dim_date"))
+    p = plan(df)
+    assert "PushedFilters: [IsNotNull(date_id)]" in p
+    assert "ReadSchema: struct<date_id:bigint,sale_quantity:int,sale_total_price:decimal(12,2)>" in p
