@@ -172,6 +172,12 @@ def star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES))))
 
 
+def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the six reports over the folder's star."""
+    star = dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES)))
+    return reports.report_row_counts(star)
+
+
 def fact_revenue_total(spark: SparkSession, folder: str) -> DataFrame:
     """Number of sales, priced sales and exact total revenue of the fact."""
     (fact,) = star_tables(spark, folder, "fact_sales")

@@ -334,3 +334,19 @@ def check_required(df: DataFrame, columns: list[str], table: str) -> None:
 
 REQUIRED_COLUMNS = {"report_time_sales": schema.TIME_REPORT_REQUIRED}
 RANK_COLUMN = RANK
+
+
+def report_preview(report: DataFrame, metric: str, n: int = 10) -> DataFrame:
+    """The first ``n`` ranked rows of one metric block of a stacked report."""
+    return report.filter(F.col("metric") == metric).orderBy(F.col(RANK).asc_nulls_last()).limit(n)
+
+
+def report_row_counts(star: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each of the six reports built from ``star``."""
+    out = None
+    for name, df in build_reports(star).items():
+        c = df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        out = c if out is None else out.unionByName(c)
+    return out

@@ -49,3 +49,18 @@ def test_csv_missing_column_fails(spark, scratch_dir):
     write_export(os.path.join(folder, "pet_sales.csv"), [{"id": "1"}], cols)
     with pytest.raises(MissingExportColumns):
         read_export_csv(spark, folder)
+
+
+def test_command_line_load_of_csv_exports(spark, scratch_dir, capsys):
+    from petledger import pipeline
+
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    # Made-up export lines for a two-line load.
+    line = {c: "" for c in schema.EXPORT_COLUMNS}
+    line.update(id="1", sale_customer_id="7", sale_product_id="3", sale_quantity="2", sale_total_price="5.00",
+                sale_date="1/2/2022", store_name="Shop", store_city="Town", store_country="Land")
+    write_export(os.path.join(folder, "pet_sales.csv"), [line, dict(line, id="2")], schema.EXPORT_COLUMNS)
+    pipeline.main(["--input", folder, "--format", "csv"])
+    counts = dict(l.split("\t") for l in capsys.readouterr().out.strip().splitlines())
+    assert counts["typed_sales"] == "2" and counts["fact_sales"] == "2" and counts["dim_store"] == "1"

@@ -85,3 +85,11 @@ def test_supplier_price_is_weighted_by_sales(spark):
     f = fact(spark, [(1, 1, 1, 1, 1, "10.00"), (1, 1, 1, 1, 1, "10.00"), (1, 1, 1, 1, 1, "10.00"), (1, 1, 2, 1, 1, "40.00")])
     rows = reports.report_supplier_sales(f, products, suppliers).filter("metric = 'supplier_avg_price'").collect()
     assert rows[0].avg_product_price == (3 * 10 + 40) / 4 and rows[0].orders_count == 4
+
+
+def test_report_preview_takes_ranked_rows_of_one_metric(spark):
+    products = spark.createDataFrame([product(i, "3.0", 1) for i in range(1, 15)], PRODUCT)
+    f = fact(spark, [(1, 1, i, 1, i, "1.00") for i in range(1, 15)])
+    report = reports.report_product_sales(f, products)
+    top = reports.report_preview(report, "top_10_products", 3).collect()
+    assert [r.rank for r in top] == [1, 2, 3] and [r.product_id for r in top] == [14, 13, 12]
