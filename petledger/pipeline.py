@@ -1,6 +1,6 @@
 """Command-line run of the whole load: export files or a landed feed in, star and reports out.
 
-    spark-submit -m petledger.pipeline --input hdfs:///landing/exports --format csv
+    spark-submit --py-files petledger.zip petledger/pipeline.py --input hdfs:///landing/exports --format csv
 
 The session's ``spark.checkpoint.dir`` must name a folder every executor can
 reach; tables go to ``petledger.warehouse.dir`` and served reports to
