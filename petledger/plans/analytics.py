@@ -19,6 +19,7 @@ from petledger.operators.metrics import (
 )
 from petledger.operators.numbering import number_rows
 from petledger.plans.reports import dated_sales, period_label, sales_by
+from petledger.session import materialize
 from petledger.sources.star import read_table
 
 
@@ -79,6 +80,40 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def yearly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and quantity per year and product category, with the category's share of the year.
+
+    The fact is first reduced per (date_id, product_id), so the dimension joins
+    see at most one row per day and product however many sales there are.
+    """
+    fact, dates, products = _t(spark, folder, "fact_sales", "dim_date", "dim_product")
+    per = (
+        fact.filter(F.col("date_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("date_id", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders_count"),
+            F.sum("sale_quantity").alias("total_quantity"),
+            F.sum("sale_total_price").alias("total_revenue"),
+        )
+    )
+    prod = products.filter(F.col("product_id").isNotNull()).select("product_id", "product_category")
+    joined = per.join(dates.select("date_id", "sale_year"), "date_id").join(prod, "product_id")
+    cells = joined.groupBy("sale_year", "product_category").agg(
+        F.sum("orders_count").alias("orders_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("total_revenue").alias("total_revenue"),
+    )
+    year_total = F.sum("total_revenue").over(Window.partitionBy("sale_year"))
+    return cells.select(
+        "sale_year",
+        "product_category",
+        "orders_count",
+        "total_quantity",
+        F.col("total_revenue").cast("double").alias("total_revenue"),
+        ratio(F.col("total_revenue"), year_total).alias("category_share"),
+    )
+
+
 def year_over_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's revenue against the same month one year earlier."""
     fact, dates = _t(spark, folder, "fact_sales", "dim_date")
@@ -173,6 +208,9 @@ def revenue_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("orders_count").alias("orders_count"),
         F.sum("total_revenue").alias("total_revenue"),
     )
+    # One row per country: written once, so the rows and their grand total come
+    # from the same small table and the fact is scanned a single time.
+    countries = materialize(countries, "customer_countries")
     shares = with_grand_total(countries, "total_revenue", "grand_revenue")
     return shares.select(
         "customer_country", "buyers", "orders_count",
@@ -197,6 +235,33 @@ def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers, sales, revenue, average check and revenue share per seller country.
+
+    The fact is reduced per seller before it meets dim_seller, so the join and
+    the country grouping handle one row per seller rather than one per sale.
+    The per-country table is written once, as in ``revenue_share_by_country``.
+    """
+    fact, sellers = _t(spark, folder, "fact_sales", "dim_seller")
+    per = sales_by(fact, "seller_id")
+    sel = sellers.filter(F.col("seller_id").isNotNull()).select("seller_id", "seller_country")
+    countries = per.join(sel, "seller_id").groupBy("seller_country").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("orders_count").alias("orders_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("priced_rows").alias("priced_rows"),
+    )
+    countries = materialize(countries, "seller_countries")
+    shares = with_grand_total(countries, "total_revenue", "grand_revenue")
+    return shares.select(
+        "seller_country", "sellers", "orders_count", "total_quantity",
+        F.col("total_revenue").cast("double").alias("total_revenue"),
+        ratio(F.col("total_revenue"), F.col("priced_rows")).alias("avg_check"),
+        ratio(F.col("total_revenue"), F.col("grand_revenue")).alias("revenue_share"),
+    )
+
+
 def pet_type_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, buyers and spend per customer country and pet type."""
     fact, customers = _t(spark, folder, "fact_sales", "dim_customer")
