@@ -120,11 +120,10 @@ def year_over_year_month(spark: SparkSession, folder: str) -> DataFrame:
     months = dated_sales(fact, dates, ["sale_year", "sale_month"]).select(
         "sale_year", "sale_month", F.col("total_revenue").cast("double").alias("total_revenue")
     )
-    last = months.select(
-        (F.col("sale_year") + 1).alias("sale_year"), "sale_month",
-        F.col("total_revenue").alias("last_year_revenue"),
-    )
-    out = months.join(last, ["sale_year", "sale_month"], "left")
+    # Partitioned by calendar month, each window holds one row per year of that
+    # month; the frame is exactly the row one year earlier, if it has sales.
+    same_month = Window.partitionBy("sale_month").orderBy("sale_year").rangeBetween(-1, -1)
+    out = months.withColumn("last_year_revenue", F.max("total_revenue").over(same_month))
     return out.select(
         "sale_year", "sale_month", "total_revenue", "last_year_revenue",
         F.when(F.col("last_year_revenue") != 0, F.col("total_revenue") / F.col("last_year_revenue") - 1).alias(
@@ -182,10 +181,10 @@ def new_and_returning_buyers(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("sale_total_price").alias("revenue"))
         .withColumn("month_index", F.col("sale_year") * 12 + F.col("sale_month"))
     )
-    first = monthly.groupBy("customer_id").agg(F.min("month_index").alias("first_index"))
-    tagged = monthly.join(first, "customer_id").withColumn(
-        "is_new", F.col("month_index") == F.col("first_index")
-    )
+    # A customer's window holds one row per month the customer bought in, so it
+    # stays small however many sales one customer has.
+    first = F.min("month_index").over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("is_new", F.col("month_index") == first)
     out = tagged.groupBy("sale_year", "sale_month").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(F.col("is_new"), 1)).alias("new_buyers"),

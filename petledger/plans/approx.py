@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petledger.plans.reports import period_label
+from petledger.session import materialize
 from petledger.sources.star import read_table
 
 # Relative standard deviation asked of HyperLogLog++; 1 % keeps nearly every
@@ -69,7 +70,9 @@ def heavy_hitter_products(spark: SparkSession, folder: str, threshold: float = 0
     the list is exactly the products at or above the threshold.
     """
     fact = read_table(spark, folder, "fact_sales").select("product_id")
-    per = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # One row per product, written once: the total and the filter both read it,
+    # so the fact is scanned a single time.
+    per = materialize(fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "product_counts")
     total = per.agg(F.sum("n").alias("total")).withColumn("__one", F.lit(1))
     joined = per.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
     hot = joined.filter(F.col("product_id").isNotNull() & (F.col("n") >= F.col("total") * threshold))
