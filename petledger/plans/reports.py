@@ -2,7 +2,9 @@
 
 Every report first pre-aggregates the fact on the dimension key it needs
 (partial aggregation on the map side, so a hot key costs one row per map task
-in the shuffle), then joins that per-key table with the dimension. Joins are
+in the shuffle), then joins that per-key table with the dimension. A report
+whose metric blocks share that per-key table writes it once, so the fact is
+read once per report rather than once per block. Joins are
 inner: a fact row whose key is null or unknown to the dimension drops out.
 Money is summed exactly as decimal and turned to double at the end; averages
 are that exact sum divided by the count of non-null prices.
@@ -22,6 +24,7 @@ from petledger.operators.metrics import (
     stack_metrics,
     top_k,
 )
+from petledger.session import materialize
 
 
 def sales_by(fact: DataFrame, key: str) -> DataFrame:
@@ -58,7 +61,7 @@ def product_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def report_product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Top 10 products by quantity, revenue per category, and every product's rating and reviews."""
-    totals = product_totals(fact, products)
+    totals = materialize(product_totals(fact, products), "product_totals")
     top = top_k(totals, 10, [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc()])
     categories = totals.groupBy("product_category").agg(
         F.sum("total_revenue").alias("total_revenue"),
@@ -87,7 +90,7 @@ def customer_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def report_customer_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Top 10 customers by spend, customers per country, and every buyer's average check."""
-    totals = customer_totals(fact, customers)
+    totals = materialize(customer_totals(fact, customers), "customer_totals")
     top = top_k(totals, 10, [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()])
     countries = customers.groupBy("customer_country").agg(
         F.count_distinct("customer_id").alias("customers_count")
@@ -180,7 +183,7 @@ def store_totals(fact: DataFrame, stores: DataFrame) -> DataFrame:
 
 def report_store_sales(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Top 5 stores by revenue, sales per city and country, and each store's average check."""
-    totals = store_totals(fact, stores)
+    totals = materialize(store_totals(fact, stores), "store_totals")
     top = top_k(totals, 5, [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc()])
     cities = totals.groupBy("store_city", "store_country").agg(
         F.sum("orders_count").alias("orders_count"),
@@ -221,7 +224,7 @@ def supplier_totals(fact: DataFrame, products: DataFrame, suppliers: DataFrame)
 
 def report_supplier_sales(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Top 5 suppliers, their sales-weighted average product price, and sales per supplier country."""
-    totals = supplier_totals(fact, products, suppliers)
+    totals = materialize(supplier_totals(fact, products, suppliers), "supplier_totals")
     top = top_k(totals, 5, [F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc()])
     countries = totals.groupBy("supplier_country").agg(
         F.sum("orders_count").alias("orders_count"),
@@ -282,7 +285,7 @@ def _when_any(row: DataFrame, rows: DataFrame) -> DataFrame:
 
 def report_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Best and worst rated, most reviewed, and the rating to quantity correlation."""
-    totals = product_totals(fact, products)
+    totals = materialize(product_totals(fact, products), "product_totals")
     pid = F.col("product_id").asc()
     blocks = {
         "highest_rating": top_k(totals, 10, [F.col("avg_rating").desc_nulls_last(), pid]),
