@@ -46,8 +46,13 @@ def lenient_int(c: Column) -> Column:
 
 def lenient_decimal(c: Column, precision: int, scale: int) -> Column:
     """Text to decimal(precision, scale), rounded half up; bad text or overflow gives null."""
-    text = F.when(c.rlike(_DECIMAL), F.regexp_extract(c, _DECIMAL, 1))
-    return text.try_cast(T.DecimalType(precision, scale))
+    dtype = T.DecimalType(precision, scale)
+    valid = c.rlike(_DECIMAL)
+    text = F.when(valid, F.regexp_extract(c, _DECIMAL, 1))
+    # Spark's parser rejects a zero with a large exponent such as 0E38, which is
+    # still zero; a mantissa of only zeros is zero whatever the exponent.
+    zero = valid & F.regexp_extract(c, _DECIMAL, 2).rlike(r"^[0.]+$")
+    return F.when(zero, F.lit(0).cast(dtype)).otherwise(text.try_cast(dtype))
 
 
 def lenient_date(c: Column) -> Column:

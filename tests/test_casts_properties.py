@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -70,6 +70,7 @@ def test_integers_match_rule(spark, values):
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(cells, min_size=50, max_size=50))
+@example(values=["0E38", "0.0E40", "-0E99", "1E38", "9999999999.995", "-1.005"] + [""] * 44)
 def test_decimals_match_rule(spark, values):
     got = convert(spark, values, lambda c: lenient_decimal(c, 12, 2))
     assert got == [expected_decimal(v, 12, 2) for v in values]
