@@ -1,16 +1,9 @@
 """Customer identity resolution: ids linked through shared e-mail addresses, transitively.
 
-This is connected components on the bipartite graph of customer ids and
-normalised e-mails, found by alternating min-label propagation: every e-mail
-takes the smallest label of its ids, every id the smallest label of its
-e-mails, until no label changes. Each round is two aggregations over the
-edge list (combined map-side, so an e-mail shared by a third of all ids still
-ships one row per map task) followed by one pointer jump: an id whose label
-is another id takes that id's label too, which halves label chains, so long
-chains of linked ids converge in a number of rounds that grows with the
-logarithm of their length. Labels are checkpointed every round so the lineage
-stays one round deep. The join on labels meets the largest group's label on
-many rows; adaptive execution splits that skewed partition.
+Ids and normalised e-mails form a bipartite graph, written once. Every e-mail
+links each of its ids to the smallest of them, so an e-mail shared by many ids
+costs one edge per id, and the connected components of those edges are the
+persons.
 """
 
 from __future__ import annotations
@@ -20,55 +13,43 @@ from pyspark.sql import functions as F
 
 from petledger.functions.casts import typed_column
 from petledger.functions.text import normal_form
+from petledger.operators.components import connected_components
 from petledger.plans.jobs import raw_feed
-from petledger.session import checkpoint_root
+from petledger.session import Scratch
 
 
-def email_edges(raw: DataFrame) -> DataFrame:
-    """Distinct (customer_id, email) pairs: typed id, trimmed lower-case e-mail, blanks dropped."""
-    edges = raw.select(
-        typed_column("sale_customer_id").alias("customer_id"),
-        normal_form(F.col("customer_email")).alias("email"),
-    )
-    return edges.filter(F.col("customer_id").isNotNull() & F.col("email").isNotNull() & (F.col("email") != "")).distinct()
+def linked_ids(pairs: DataFrame) -> DataFrame:
+    """(node, component): ids that share an e-mail with another, and the smallest id reachable.
 
-
-def connected_ids(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(customer_id, person_id): the smallest id reachable from each id through shared e-mails."""
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
-        proposed = edges.join(email_label, "email").groupBy("customer_id").agg(F.min("label").alias("proposed"))
-        stepped = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            F.least("label", F.coalesce("proposed", "label")).alias("stepped"),
-            F.col("label").alias("old_label"),
-        )
-        # Pointer jump: one row per distinct label, looked up as an id.
-        label_of_label = stepped.select(F.col("customer_id").alias("stepped"), F.col("stepped").alias("jumped"))
-        updated = (
-            stepped.join(label_of_label, "stepped", "left")
-            .select(
-                "customer_id",
-                F.least("stepped", F.coalesce("jumped", "stepped")).alias("new_label"),
-                "old_label",
-            )
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("new_label") != F.col("old_label")).limit(1).count()
-        labels = updated.select("customer_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "person_id")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    ``pairs`` are distinct (customer_id, email) rows read from files, so that a
+    join partition holding one very common e-mail can be split.
+    """
+    scratch = Scratch(pairs.sparkSession)
+    first = scratch.write(
+        pairs.groupBy("email").agg(F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("ids")).filter("ids > 1"),
+        "email-first-ids",
+    )
+    people = connected_components(pairs.join(first, "email"), "customer_id", "first_id")
+    scratch.drop(first)
+    return people
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer id: its person (the smallest id linked to it) and the person's id count."""
-    raw = raw_feed(spark, folder)
-    ids = raw.select(typed_column("sale_customer_id").alias("customer_id")).filter(
-        F.col("customer_id").isNotNull()
-    ).distinct()
-    people = connected_ids(ids, email_edges(raw))
-    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids_in_person"))
-    return people.join(sizes, "person_id").select("customer_id", "person_id", "ids_in_person")
+    scratch = Scratch(spark)
+    seen = raw_feed(spark, folder).select(
+        typed_column("sale_customer_id").alias("customer_id"),
+        normal_form(F.col("customer_email")).alias("email"),
+    )
+    pairs = scratch.write(seen.filter("customer_id is not null").distinct(), "customer-emails")
+    people = linked_ids(pairs.filter("email <> ''"))
+    ids = pairs.select("customer_id").distinct()
+    persons = scratch.write(
+        ids.join(people, ids["customer_id"] == people["node"], "left").select(
+            "customer_id", F.coalesce("component", "customer_id").alias("person_id")
+        ),
+        "persons",
+    )
+    sizes = scratch.write(persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids_in_person")), "person-sizes")
+    scratch.drop(pairs)
+    return persons.join(sizes, "person_id").select("customer_id", "person_id", "ids_in_person")

@@ -41,9 +41,38 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     The result's lineage starts at those files: later actions, and tasks rerun
     after a lost executor, read them instead of recomputing the upstream plan.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Scratch(df.sparkSession).write(df, name)
+
+
+class Scratch:
+    """Intermediate tables of one job, in the shared checkpoint folder, dropped when done with.
+
+    Only folders that this object wrote itself can be dropped through it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once and read back, so that its lineage starts at the files."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of ``tables``, which this object wrote and nothing reads any more."""
+        for table in tables:
+            for entry in [e for e in self._written if e[0] is table]:
+                where = self.spark._jvm.org.apache.hadoop.fs.Path(entry[1])
+                where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+                self._written.remove(entry)
+
+    def drop_all(self, keep: tuple[DataFrame, ...] = ()) -> None:
+        """Delete every table written so far but those in ``keep``."""
+        self.drop(*[t for t, _ in list(self._written) if not any(t is k for k in keep)])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
