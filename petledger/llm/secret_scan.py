@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from petledger.llm.pattern_spans import blank_spans
 from petledger.session import Scratch
 
 
@@ -158,25 +159,9 @@ def without_secrets(docs: DataFrame, wide_owners: int = WIDE_OWNERS, text: str =
     """``docs`` with a placeholder in place of every secret that fewer than ``wide_owners`` owners have.
 
     Overlapping secrets get one placeholder. ``n_chars`` follows the new text.
-    Rows are matched by doc_id: those without one stay as they are, and of rows
-    that repeat one each is changed by its own spans only if their texts agree.
+    Rows without an id stay as they are; of rows that repeat an id, one row's
+    spans are used for all.
     """
     found = secret_spans(docs.select("doc_id", "source", text), wide_owners=wide_owners, text=text)
-    own = F.filter(F.array_sort(F.concat("base", "added")), lambda x: x["n_owners"] < wide_owners)
-    merge = lambda done, x: F.when(
-        (F.size(done) > 0) & (F.element_at(done, -1)["end"] > x["start"]),
-        F.concat(
-            F.slice(done, 1, F.size(done) - 1),
-            F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end"))),
-        ),
-    ).otherwise(F.concat(done, F.array(F.struct(x["start"].alias("start"), x["end"].alias("end")))))
-    merged = F.aggregate(own, F.array().cast("array<struct<start: bigint, end: bigint>>"), merge)
-    marked = found.select("doc_id", merged.alias("__secrets")).filter("size(__secrets) > 0").dropDuplicates(["doc_id"])
-    joined = docs.join(Scratch(docs.sparkSession).write(marked, "owner-secrets"), "doc_id", "left")
-    cut = lambda done, x: F.overlay(done, F.lit(PLACEHOLDER), (x["start"] + 1).cast("int"), (x["end"] - x["start"]).cast("int"))
-    clean = F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(F.aggregate(F.reverse("__secrets"), F.col(text), cut))
-    changed = joined.withColumn(text, clean)
-    if "n_chars" in docs.columns:
-        count = F.length(text).cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("__secrets").isNull(), F.col("n_chars")).otherwise(count))
-    return changed.select(docs.columns)
+    own = F.filter(F.concat("base", "added"), lambda x: x["n_owners"] < wide_owners)
+    return blank_spans(docs, found.select("doc_id", own.alias("spans")), PLACEHOLDER, text)
