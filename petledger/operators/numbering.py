@@ -31,6 +31,8 @@ def number_rows(
     name: str,
     num_partitions: int | None = None,
     running: dict[str, str] | None = None,
+    range_by: list[Column] | None = None,
+    keep: list[Column] | None = None,
 ) -> DataFrame:
     """Add bigint column ``name`` numbering the rows 1..N in ``order``.
 
@@ -39,18 +41,22 @@ def number_rows(
     ``running`` maps value columns to output columns holding the sum of that
     value over this row and every earlier row; each partition sums its own
     rows and adds the broadcast totals of the partitions before it.
+
+    ``range_by``, the first few columns of ``order``, keeps the range bounds
+    short where the order is wide. ``keep`` are the columns of the result, worked
+    out before rows are written; by default all of ``df``.
     """
     running = running or {}
     n = num_partitions or shuffle_partitions(df.sparkSession)
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(n, *(range_by or order))
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
     # monotonically_increasing_id packs (partition << 33) + index in partition.
     ranged = ranged.withColumn(_ROW, F.col(_ROW) - F.shiftleft(F.col(_PART).cast("bigint"), 33))
-    ranged = materialize(ranged, "numbered")
+    ranged = materialize(ranged.select(*keep, _PART, _ROW) if keep else ranged, "numbered")
     totals = ranged.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.sum(v).alias(f"__sum_{i}") for i, v in enumerate(running)],

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,12 @@ from petledger import schema
 from petledger.plans import reports, star_build
 from petledger.plans.typing import typed_sales as type_and_number
 from petledger.sources.raw import read_feed, scan_width
-from petledger.sources.serving import read_served, served_schema, write_served
+from petledger.sources.serving import parse_served, served_schema, stage_served
 from petledger.sources.star import read_table
-from petledger.sources.store import serving_store, warehouse
-from petledger.sources.warehouse import Warehouse, row_fingerprint
+from petledger.sources.store import VersionedStore, serving_store, warehouse
+from petledger.sources.warehouse import JdbcOptions, Warehouse, row_fingerprint, write_jdbc
+
+T = TypeVar("T")
 
 FEED = "sale_file_rows"
 
@@ -94,14 +98,21 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _write_star_table(spark, star_build.fact_sales(typed, stores, dates), "fact_sales")
 
 
+def _stage_report(store: VersionedStore, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+    """Write report ``name`` and check what was written; its folder, and its rows parsed back."""
+    path = stage_served(store, df, name)
+    back = parse_served(store.open(path), served_schema(df.schema))
+    if name in reports.REQUIRED_COLUMNS:
+        reports.check_required(back, reports.REQUIRED_COLUMNS[name], name)
+    return path, back
+
+
 def _serve(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish report ``name`` to the serving store and return it parsed back."""
-    required = reports.REQUIRED_COLUMNS.get(name)
-    if required:
-        reports.check_required(df, required, name)
     store = serving_store(spark)
-    write_served(store, df, name)
-    return read_served(store, name, served_schema(df.schema))
+    path, back = _stage_report(store, name, df)
+    store.publish({name: path})
+    return back
 
 
 def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -149,10 +160,11 @@ def report_serving_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All six reports published as JSON lines; returns (table_name, row_json) as served."""
     star = dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES)))
     store = serving_store(spark)
+    paths = {name: _stage_report(store, name, df)[0] for name, df in reports.build_reports(star).items()}
+    store.publish(paths)
     out = None
-    for name, df in reports.build_reports(star).items():
-        write_served(store, df, name)
-        lines = store.read(name).select(F.lit(name).alias("table_name"), F.col("value").alias("row_json"))
+    for name, path in paths.items():
+        lines = store.open(path).select(F.lit(name).alias("table_name"), F.col("value").alias("row_json"))
         out = lines if out is None else out.unionByName(lines)
     return out
 
@@ -188,7 +200,7 @@ def fact_revenue_total(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent write-and-read-back steps as concurrent Spark jobs.
 
     Each step is its own job; running them from a few driver threads lets the
@@ -200,49 +212,37 @@ def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFr
 
 
 def run_etl(spark: SparkSession, raw: DataFrame, num_partitions: int | None = None) -> dict[str, DataFrame]:
-    """The whole load: typed table, star, star read back, six served reports.
+    """The whole load: typed table, star, six served reports.
 
-    Every table is written as a new version and swapped in whole, so a rerun
-    on the same input gives the same tables and a failed run changes nothing.
-    Returns each written table as read back.
+    All tables are written and checked first and only then published, so a load
+    that fails on the way leaves every old table in place. With a JDBC warehouse
+    configured, the star also replaces the tables there. Returns each written
+    table as read back.
     """
-    store = warehouse(spark)
-    store.write(type_and_number(raw, num_partitions), "typed_sales")
-    typed = store.read("typed_sales")
-    written = {"typed_sales": typed}
-    star = star_build.build_star(typed)
+    store, served = warehouse(spark), serving_store(spark)
+    paths: dict[str, str] = {}
 
-    def persist(name: str, df: DataFrame):
-        def step() -> DataFrame:
-            store.write(df, name)
-            return store.read(name)
-
-        return step
+    def persist(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = store.stage(df, name)
+        return store.open(paths[name])
 
+    typed = persist("typed_sales", type_and_number(raw, num_partitions))
+    star = star_build.build_star(typed)
     # Dimensions first: the product and fact lookups then read the written tables.
-    written.update(
-        _concurrently(
-            {n: persist(n, star[n]) for n in ["dim_supplier", "dim_store", "dim_date", "dim_customer", "dim_seller"]}
-        )
-    )
+    first = ["dim_supplier", "dim_store", "dim_date", "dim_customer", "dim_seller"]
+    written = _concurrently({n: partial(persist, n, star[n]) for n in first})
     star["dim_product"] = star_build.dim_product(typed, written["dim_supplier"])
     star["fact_sales"] = star_build.fact_sales(typed, written["dim_store"], written["dim_date"])
-    written.update(_concurrently({n: persist(n, star[n]) for n in ["dim_product", "fact_sales"]}))
-    persisted = {name: written[name] for name in schema.STAR_TABLES}
-    served = serving_store(spark)
-
-    def serve(name: str, df: DataFrame):
-        def step() -> DataFrame:
-            required = reports.REQUIRED_COLUMNS.get(name)
-            if required:
-                reports.check_required(df, required, name)
-            write_served(served, df, name)
-            return read_served(served, name, served_schema(df.schema))
-
-        return step
-
-    written.update(_concurrently({n: serve(n, df) for n, df in reports.build_reports(persisted).items()}))
-    return written
+    written |= _concurrently({n: partial(persist, n, star[n]) for n in ["dim_product", "fact_sales"]})
+    staged = _concurrently(
+        {n: lambda n=n: _stage_report(served, n, reports.build_report(n, written)) for n in reports.REPORT_BUILDERS}
+    )
+    store.publish(paths)
+    served.publish({name: path for name, (path, _) in staged.items()})
+    if options := JdbcOptions.from_session(spark):
+        for name in schema.STAR_TABLES:
+            write_jdbc(written[name], name, options)
+    return written | {"typed_sales": typed} | {name: back for name, (_, back) in staged.items()}
 
 
 ETL_TABLES = [

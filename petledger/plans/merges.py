@@ -25,7 +25,8 @@ from petledger.functions.casts import typed_column
 from petledger.operators.first_row import first_per_key
 from petledger.operators.numbering import number_rows
 from petledger.plans.jobs import raw_feed
-from petledger.plans.typing import line_order, type_lines
+from petledger.plans.typing import line_order, number_typed_lines, type_lines
+from petledger.sources.raw import scan_width
 from petledger.sources.star import table_path
 from petledger.sources.store import VersionedStore, warehouse
 
@@ -160,6 +161,12 @@ def dim_product_merge(spark: SparkSession, folder: str, store: VersionedStore |
     return _merge_job(spark, folder, "dim_product", build, store)
 
 
+#: Raw columns that a fact row is made from.
+FACT_SOURCES = [
+    "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity", "sale_total_price", *schema.STORE_KEY,
+]
+
+
 def new_fact_rows(
     existing: DataFrame, raw: DataFrame, stores: DataFrame, dates: DataFrame
 ) -> DataFrame:
@@ -167,8 +174,7 @@ def new_fact_rows(
     loaded = existing.select(schema.SOURCE_FILE).distinct()
     new_lines = raw.join(loaded, schema.SOURCE_FILE, "left_anti")
     top = existing.agg(F.coalesce(F.max("sale_id"), F.lit(0)).alias("__base")).withColumn("__one", F.lit(1))
-    numbered = number_rows(new_lines, line_order(), "__pos")
-    typed = type_lines(numbered, keep=(schema.SOURCE_FILE, "__pos"))
+    typed = number_typed_lines(new_lines, scan_width(raw), FACT_SOURCES).withColumnRenamed(schema.ROW_NUMBER, "__pos")
     with_ids = typed.withColumn("__one", F.lit(1)).join(F.broadcast(top), "__one").withColumn(
         "sale_id", F.col("__base") + F.col("__pos")
     )

@@ -8,6 +8,8 @@ column is combined map-side before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +23,16 @@ from petledger.plans.typing import (
     CONVERTED_COLUMNS,
     is_rejected,
     number_lines,
+    number_typed_lines,
     rejected_cells,
-    type_lines,
 )
 from petledger.sources.raw import scan_width
 from petledger.sources.star import read_table
 from petledger.sources.store import warehouse
 
 
-def _numbered_typed(raw: DataFrame) -> DataFrame:
-    return type_lines(
-        number_lines(raw, scan_width(raw)),
-        keep=(schema.SOURCE_FILE, schema.ROW_NUMBER, schema.FILE_MODIFIED_AT),
-    )
+def _numbered_typed(raw: DataFrame, columns: list[str]) -> DataFrame:
+    return number_typed_lines(raw, scan_width(raw), columns, (schema.SOURCE_FILE, schema.FILE_MODIFIED_AT))
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,13 +71,20 @@ def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.max(F.col("rejected").cast("int")).alias("rejected"),
         )
     )
-    return values.groupBy("column_name").agg(
+    found = values.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_cells"),
         F.coalesce(F.sum(F.when(F.col("blank") == 1, F.col("n"))), F.lit(0)).alias("blank_cells"),
         F.coalesce(F.sum(F.when(F.col("rejected") == 1, F.col("n"))), F.lit(0)).alias("rejected_cells"),
         F.count("value").alias("distinct_values"),
     )
+    return _every_name(found, "column_name", schema.EXPORT_COLUMNS)
+
+
+def _every_name(counts: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """``counts`` with a row for each of ``names``, all zeros for those that nothing was counted for."""
+    listed = counts.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias(column))
+    return listed.join(counts, column, "left").na.fill(0)
 
 
 def raw_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +110,8 @@ def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     distinct values with their earliest line number; only those small rows
     are grouped per key and column.
     """
-    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False))
+    columns = [c for key, attrs in _ENTITIES.values() for c in (key, *attrs)]
+    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False), columns)
     structs = [
         F.struct(
             F.lit(entity).alias("entity"),
@@ -130,7 +137,7 @@ def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_supplier_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: its lines and how many name a supplier other than its first-seen one."""
-    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False)).filter(
+    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False), ["sale_product_id", *schema.SUPPLIER_KEY]).filter(
         F.col("sale_product_id").isNotNull()
     )
     per_triple = typed.groupBy("sale_product_id", *schema.SUPPLIER_KEY).agg(
@@ -184,7 +191,8 @@ def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("unmatched_rows"),
         F.coalesce(F.sum(F.when(F.col("found"), F.col("n"))), F.lit(0)).alias("matched_rows"),
     )
-    return out.select("link", *[F.col(c).cast("bigint") for c in ["rows", "null_rows", "unmatched_rows", "matched_rows"]])
+    counted = out.select("link", *[F.col(c).cast("bigint") for c in ["rows", "null_rows", "unmatched_rows", "matched_rows"]])
+    return _every_name(counted, "link", [link[0] for link in _LINKS])
 
 
 def price_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +268,7 @@ def sales_after_expiry(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines and revenue against the fact built from them: none lost, revenue kept."""
     store = warehouse(spark)
-    store.write(_numbered_typed(raw_feed(spark, folder, spread_small=False)), "typed_sales")
+    store.write(_numbered_typed(raw_feed(spark, folder, spread_small=False), schema.EXPORT_COLUMNS), "typed_sales")
     typed = store.read("typed_sales")
     fact = star_build.fact_sales(typed, star_build.dim_store(typed), star_build.dim_date(typed))
     raw_side = typed.agg(
@@ -298,4 +306,4 @@ def late_lines(typed: DataFrame, days: int = 30) -> DataFrame:
 
 def late_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines that arrived more than 30 days after their sale date."""
-    return late_lines(_numbered_typed(raw_feed(spark, folder, spread_small=False)))
+    return late_lines(_numbered_typed(raw_feed(spark, folder, spread_small=False), ["sale_date"]))

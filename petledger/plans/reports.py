@@ -126,16 +126,19 @@ def period_label(year: str, part: str, fmt: str = "%04d-%02d"):
 
 
 def report_time_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per month with sales, compared with the nearest earlier month that has sales."""
+    """One row per month with sales, compared with the nearest earlier month that has sales.
+
+    A month in which no sale has a price has revenue and average 0.
+    """
     months = dated_sales(fact, dates, ["sale_year", "sale_month"])
     out = months.select(
         period_label("sale_year", "sale_month").alias("period"),
         "sale_year",
         "sale_month",
         "orders_count",
-        "total_quantity",
-        F.col("total_revenue").cast("double").alias("total_revenue"),
-        ratio(F.col("total_revenue"), F.col("priced_rows")).alias("avg_order_value"),
+        F.coalesce("total_quantity", F.lit(0)).alias("total_quantity"),
+        F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(ratio(F.col("total_revenue"), F.col("priced_rows")), F.lit(0.0)).alias("avg_order_value"),
     )
     out = previous_present(out, ["sale_year", "sale_month"], "total_revenue", "previous_period_revenue")
     out = out.withColumn("revenue_delta", F.col("total_revenue") - F.col("previous_period_revenue"))
@@ -250,7 +253,7 @@ def rating_quantity_correlation(fact: DataFrame, products: DataFrame) -> DataFra
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.col("sale_quantity").cast("bigint")).alias("sq"),
-            F.sum(F.col("sale_quantity").cast("bigint") * F.col("sale_quantity")).alias("sqq"),
+            F.sum((F.col("sale_quantity").cast("bigint") * F.col("sale_quantity")).cast("decimal(38,0)")).alias("sqq"),
         )
     )
     rated = products.filter(F.col("product_id").isNotNull() & F.col("product_rating").isNotNull())
@@ -292,7 +295,7 @@ def report_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
         "lowest_rating": top_k(totals, 10, [F.col("avg_rating").asc_nulls_first(), pid]),
         "most_reviews": top_k(totals, 10, [F.col("total_reviews").desc_nulls_last(), pid]),
         "rating_sales_correlation": _when_any(
-            rating_quantity_correlation(fact, products), totals
+            rating_quantity_correlation(fact, products), fact.limit(1)
         ),
     }
     return stack_metrics(schema.REPORT_SCHEMAS["report_product_quality"], blocks)
@@ -336,7 +339,6 @@ def check_required(df: DataFrame, columns: list[str], table: str) -> None:
 
 
 REQUIRED_COLUMNS = {"report_time_sales": schema.TIME_REPORT_REQUIRED}
-RANK_COLUMN = RANK
 
 
 def report_preview(report: DataFrame, metric: str, n: int = 10) -> DataFrame:

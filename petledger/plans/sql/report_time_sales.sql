@@ -1,7 +1,7 @@
 WITH m AS (
-  SELECT d.sale_year, d.sale_month, count(*) AS orders_count, CAST(sum(f.sale_quantity) AS BIGINT) AS total_quantity,
-         CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue,
-         CAST(sum(f.sale_total_price) AS DOUBLE) / NULLIF(count(f.sale_total_price), 0) AS avg_order_value
+  SELECT d.sale_year, d.sale_month, count(*) AS orders_count, CAST(coalesce(sum(f.sale_quantity), 0) AS BIGINT) AS total_quantity,
+         coalesce(CAST(sum(f.sale_total_price) AS DOUBLE), 0) AS total_revenue,
+         coalesce(CAST(sum(f.sale_total_price) AS DOUBLE) / NULLIF(count(f.sale_total_price), 0), 0) AS avg_order_value
   FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
   GROUP BY d.sale_year, d.sale_month
 )

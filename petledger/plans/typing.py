@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from petledger import schema
 from petledger.functions.casts import is_blank, is_converted_column, lenient_bigint, typed_column
 from petledger.operators.numbering import number_rows
 
+#: Columns of the line order that ranges are cut by: file, id, id text.
+RANGE_COLUMNS = 3
 CONVERTED_COLUMNS = [c for c in schema.EXPORT_COLUMNS if is_converted_column(c)]
 
 
@@ -28,9 +32,17 @@ def number_lines(raw: DataFrame, num_partitions: int | None = None) -> DataFrame
 
     ``num_partitions`` sets how many ranges the lines are split into; pass
     the input's split count (:func:`petledger.sources.raw.scan_width`) so
-    each range stays about the size of one input split.
+    ranges grow with the feed.
     """
-    return number_rows(raw, line_order(), schema.ROW_NUMBER, num_partitions)
+    return number_rows(raw, line_order(), schema.ROW_NUMBER, num_partitions, range_by=line_order()[:RANGE_COLUMNS])
+
+
+def number_typed_lines(
+    raw: DataFrame, num_partitions: int | None = None, columns: Iterable[str] = schema.EXPORT_COLUMNS, lineage: tuple[str, ...] = (schema.SOURCE_FILE,)
+) -> DataFrame:
+    """Typed ``columns`` and ``lineage`` of every line with its number; nothing else is written on the way."""
+    keep = [*[typed_column(c).alias(c) for c in columns], *[F.col(c) for c in lineage]]
+    return number_rows(raw, line_order(), schema.ROW_NUMBER, num_partitions, range_by=line_order()[:RANGE_COLUMNS], keep=keep)
 
 
 def typed_columns() -> list[Column]:
@@ -45,7 +57,7 @@ def type_lines(raw: DataFrame, keep: tuple[str, ...] = (schema.SOURCE_FILE,)) ->
 
 def typed_sales(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every raw line typed and numbered; no line dropped, repeated lines kept."""
-    return type_lines(number_lines(raw, num_partitions), keep=(schema.SOURCE_FILE, schema.ROW_NUMBER))
+    return number_typed_lines(raw, num_partitions)
 
 
 def is_rejected(name: str) -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from petledger import schema
 
 
+SPLITS_IN_RANGE = 8
+
+
 class MissingExportColumns(ValueError):
     """Raised when a feed lacks export columns the load binds by name."""
 
@@ -41,14 +44,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def scan_width(df: DataFrame) -> int:
-    """Ranges to split a scanned feed into: its input split count, at least the shuffle width.
+    """Ranges to split a scanned feed into: one for every few input splits, at least the shuffle width.
 
-    Input splits are sized by ``spark.sql.files.maxPartitionBytes``, so a
-    range per split keeps each numbered range near one split's size however
-    large the feed grows. Meant for a plain scan (no shuffle below it).
+    Input splits are sized by ``spark.sql.files.maxPartitionBytes``, so ranges
+    keep about a gigabyte each however large the feed grows, and the shuffle
+    has far fewer blocks than with a range for each split. Meant for a plain
+    scan (no shuffle below it).
     """
     shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    return max(shuffle, df.rdd.getNumPartitions() // SPLITS_IN_RANGE)
 
 
 def read_feed(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:

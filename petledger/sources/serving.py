@@ -47,11 +47,20 @@ def write_served(store: VersionedStore, df: DataFrame, name: str) -> None:
     version becomes visible only after the whole job commits, so a retried or
     failed run never leaves a half table or duplicate lines.
     """
-    store.write(json_rows(df).withColumnRenamed("row_json", "value"), name)
+    store.publish({name: stage_served(store, df, name)})
+
+
+def stage_served(store: VersionedStore, df: DataFrame, name: str) -> str:
+    """Encode and write ``df`` without publishing it; returns its folder."""
+    return store.stage(json_rows(df).withColumnRenamed("row_json", "value"), name)
 
 
 def read_served(store: VersionedStore, name: str, schema: T.StructType) -> DataFrame:
     """Parse the newest version of served table ``name`` back into ``schema`` columns."""
-    lines = store.read(name)
+    return parse_served(store.read(name), schema)
+
+
+def parse_served(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Served lines as the columns of ``schema``."""
     parsed = lines.select(F.from_json(F.col("value"), schema).alias("r"))
     return parsed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])

@@ -3,7 +3,8 @@
 A table lives under ``<root>/<name>/``. A write goes to a fresh version folder
 through Spark's own commit protocol (task attempts that fail or are retried
 leave nothing behind), and only after that job succeeds is the version
-published by appending one small marker row to ``<root>/<name>/_published``.
+published by one small marker file under ``<root>/_published``. One marker can
+publish several tables, which then change together.
 Readers take the newest published version, so a table is swapped in whole: a
 failed or repeated write never shows half a table or duplicate rows, and
 nothing already written is deleted.
@@ -18,11 +19,13 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from petledger.session import checkpoint_root
 
 _PUBLISHED = "_published"
+_MARKER = "version string, name string, path string, mode string"
 
 
 class TableNotFound(LookupError):
@@ -45,51 +48,55 @@ class VersionedStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _publish(self, name: str, version: str, path: str, mode: str) -> None:
-        marker = self.spark.createDataFrame(
-            [(version, path, mode)], "version string, path string, mode string"
-        )
-        marker.coalesce(1).write.mode("append").json(f"{self._table(name)}/{_PUBLISHED}")
-
-    def _new_version(self, df: DataFrame, name: str, mode: str) -> str:
+    def publish(self, paths: dict[str, str], mode: str = "replace") -> str:
+        """Make the folders in ``paths``, by table name, visible to readers all at once."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        path = f"{self._table(name)}/v={version}"
+        marker = self.spark.createDataFrame([(version, n, p, mode) for n, p in paths.items()], _MARKER)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{_PUBLISHED}/{version}")
+        for name, path in paths.items():
+            if mode == "replace":
+                self._published[name] = [path]
+            elif name in self._published:
+                self._published[name].append(path)
+        return version
+
+    def stage(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` to a new folder for table ``name`` that no reader sees yet; returns the folder."""
+        path = f"{self._table(name)}/v={time.time_ns():020d}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if self.fmt == "parquet":
             writer.parquet(path)
         else:
             writer.text(path)
-        self._publish(name, version, path, mode)
-        if mode == "replace":
-            self._published[name] = [path]
-        elif name in self._published:
-            self._published[name].append(path)
-        return version
+        return path
+
+    def open(self, *paths: str) -> DataFrame:
+        """The rows in written folders, published or not."""
+        return self.spark.read.parquet(*paths) if self.fmt == "parquet" else self.spark.read.text(list(paths))
 
     def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as a new whole version of ``name`` and publish it; returns the version."""
-        return self._new_version(df, name, "replace")
+        return self.publish({name: self.stage(df, name)})
 
     def append(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as a new part of ``name``'s current version and publish it."""
-        return self._new_version(df, name, "append")
+        return self.publish({name: self.stage(df, name)}, "append")
 
     def adopt(self, path: str, name: str) -> None:
         """Publish the existing parquet folder ``path`` as a whole version of ``name``, uncopied."""
-        self._publish(name, f"{time.time_ns():020d}-{uuid.uuid4().hex}", path, "replace")
-        self._published[name] = [path]
+        self.publish({name: path})
 
     def current_paths(self, name: str) -> list[str]:
         """Folders making up ``name``: its newest whole version and every part appended after it."""
         if name in self._published:
             return list(self._published[name])
         try:
-            markers = self.spark.read.schema("version string, path string, mode string").json(
-                f"{self._table(name)}/{_PUBLISHED}"
-            )
-            rows = markers.orderBy("version").collect()
-        except Exception as exc:
+            markers = self.spark.read.schema(_MARKER).json(f"{self.root}/{_PUBLISHED}/*")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             raise TableNotFound(name) from exc
+        rows = markers.filter(markers["name"] == name).orderBy("version").collect()
         paths: list[str] = []
         for row in rows:
             if row["mode"] == "append":
@@ -100,10 +107,6 @@ class VersionedStore:
             raise TableNotFound(name)
         return paths
 
-    def latest_path(self, name: str) -> str:
-        """Folder of the newest published whole version of ``name``."""
-        return self.current_paths(name)[0]
-
     def exists(self, name: str) -> bool:
         try:
             self.current_paths(name)
@@ -113,10 +116,7 @@ class VersionedStore:
 
     def read(self, name: str) -> DataFrame:
         """The current contents of ``name``: newest version plus later appended parts."""
-        paths = self.current_paths(name)
-        if self.fmt == "parquet":
-            return self.spark.read.parquet(*paths)
-        return self.spark.read.text(paths)
+        return self.open(*self.current_paths(name))
 
     def scoped(self, scope: str) -> VersionedStore:
         """A store of the same format in sub-folder ``scope``."""

@@ -26,7 +26,7 @@ class JdbcOptions:
     properties: dict[str, str] = field(default_factory=dict)
     batch_size: int = 10_000
     write_partitions: int | None = None
-    read_partitions: int = 8
+    rows_per_read: int = 1_000_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> JdbcOptions | None:
@@ -59,28 +59,25 @@ def write_jdbc(df: DataFrame, table: str, options: JdbcOptions) -> None:
 def read_jdbc(spark: SparkSession, table: str, options: JdbcOptions, key: str | None = None) -> DataFrame:
     """Read ``table``; with a numeric ``key``, split the read into ranges of it.
 
-    The bounds are the key's min and max, fetched by a one-row query the
-    database answers from its index; rows outside them (including null keys)
-    still land in the first or last range, so every row is read once.
+    The bounds are the key's min and max, fetched by a one-row query with the
+    row count, which sets the number of ranges; rows outside the bounds
+    (including null keys) still land in the first or last range, so every row is
+    read once.
     """
-    reader = spark.read.format("jdbc").option("url", options.url).options(**options.properties)
-    if key is None:
-        return reader.option("dbtable", table).load()
-    bounds = (
-        reader.option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
-        .load()
-        .first()
-    )
-    if bounds is None or bounds["lo"] is None:
-        return reader.option("dbtable", table).load()
-    return (
-        reader.option("dbtable", table)
-        .option("partitionColumn", key)
-        .option("lowerBound", str(bounds["lo"]))
-        .option("upperBound", str(int(bounds["hi"]) + 1))
-        .option("numPartitions", str(options.read_partitions))
-        .load()
-    )
+    whole = {"url": options.url, **options.properties}
+    if key is not None:
+        query = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi, COUNT(*) AS n FROM {table}"
+        bounds = spark.read.format("jdbc").options(**whole, query=query).load().first()
+        whole |= range_options(key, *bounds, options.rows_per_read)
+    return spark.read.format("jdbc").options(**whole, dbtable=table).load()
+
+
+def range_options(key: str, low: int | None, high: int | None, rows: int, rows_per_read: int) -> dict[str, str]:
+    """Reader options that split ``low`` to ``high`` into ranges of about ``rows_per_read`` rows; none for a table without keys."""
+    if low is None or high is None:
+        return {}
+    ranges = str(-(-int(rows) // rows_per_read))
+    return {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(int(high) + 1), "numPartitions": ranges}
 
 
 class Warehouse:

@@ -1,11 +1,11 @@
 """Restartable batch load of export files in arrival order, each file exactly once.
 
-Files are taken in ``file_modified_at`` order, a fixed number per batch. A
-batch writes its typed lines and rejected cells to fresh folders, then
-commits by appending one manifest part that names those folders and the
-batch's files. The manifest is the only thing readers trust: the typed table
+Files are taken in ``file_modified_at`` order, a fixed number per batch. A load
+reads its batches in one pass, writes their typed lines and rejected cells to
+fresh folders, then commits by appending one manifest part that names those
+folders and the files. The manifest is the only thing readers trust: the typed table
 is the union of the folders it lists. A stop before the commit leaves
-unlisted folders that nothing reads, and the restarted load redoes that batch;
+unlisted folders that nothing reads, and the restarted load redoes them;
 a stop after it skips those files. Running the load again over loaded files
 adds nothing.
 """
@@ -60,30 +60,28 @@ class FileLoader:
         )
 
     def load(self, raw: DataFrame, max_batches: int | None = None) -> int:
-        """Load pending files batch by batch; stop after ``max_batches``. Returns batches loaded."""
+        """Load pending files in arrival order, ``max_batches`` batches at most. Returns batches loaded.
+
+        All of them are read in one pass over the feed and committed together.
+        """
         pending = self._pending(raw)
+        if max_batches is not None:
+            pending = pending.filter(F.col("batch") < max_batches)
         last = pending.agg(F.max("batch").alias("b")).first()["b"]
-        loaded = 0
         if last is None:
-            return loaded
-        for b in range(int(last) + 1):
-            if max_batches is not None and loaded >= max_batches:
-                break
-            files = pending.filter(F.col("batch") == b).select(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT)
-            # A batch lists at most files_per_batch files: a bounded broadcast side.
-            lines = raw.join(F.broadcast(files.select(schema.SOURCE_FILE)), schema.SOURCE_FILE)
-            tag = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-            typed_path = f"{self.store.root}/typed_lines/part={tag}"
-            rejects_path = f"{self.store.root}/quarantine/part={tag}"
-            type_lines(lines, keep=(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT)).write.parquet(typed_path)
-            rejected_cells(lines).write.parquet(rejects_path)
-            entry = files.select(
-                schema.SOURCE_FILE, schema.FILE_MODIFIED_AT,
-                F.lit(typed_path).alias("typed_path"), F.lit(rejects_path).alias("rejects_path"),
-            )
-            self.store.append(entry, MANIFEST)
-            loaded += 1
-        return loaded
+            return 0
+        lines = raw.join(pending.select(schema.SOURCE_FILE), schema.SOURCE_FILE, "left_semi")
+        tag = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        typed_path = f"{self.store.root}/typed_lines/part={tag}"
+        rejects_path = f"{self.store.root}/quarantine/part={tag}"
+        type_lines(lines, keep=(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT)).write.parquet(typed_path)
+        rejected_cells(lines).write.parquet(rejects_path)
+        entry = pending.select(
+            schema.SOURCE_FILE, schema.FILE_MODIFIED_AT,
+            F.lit(typed_path).alias("typed_path"), F.lit(rejects_path).alias("rejects_path"),
+        )
+        self.store.append(entry, MANIFEST)
+        return int(last) + 1
 
     def _parts(self, column: str) -> list[str]:
         done = self.manifest()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from petledger import schema
 from petledger.plans import jobs
 from petledger.sources.raw import MissingExportColumns, raw_lines
+from petledger.sources.store import warehouse
 
 
 def test_run_summary_counts(spark):
@@ -22,6 +23,20 @@ def test_run_summary_counts(spark):
     assert again == counts
 
 
+def test_a_failed_load_changes_no_table(spark, monkeypatch):
+    raw = jobs.raw_feed(spark, data_dir("sf0.001"))
+    jobs.run_etl(spark, raw)
+    before = {n: warehouse(spark).current_paths(n) for n in schema.STAR_TABLES}
+
+    def fail(*_):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(jobs.reports, "check_required", fail)
+    with pytest.raises(ValueError):
+        jobs.run_etl(spark, raw.limit(5))
+    assert {n: warehouse(spark).current_paths(n) for n in schema.STAR_TABLES} == before
+
+
 def test_empty_input_gives_empty_tables(spark):
     folder = data_dir("sf0.001")
     empty = jobs.raw_feed(spark, folder).limit(0)

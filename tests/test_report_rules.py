@@ -93,3 +93,19 @@ def test_report_preview_takes_ranked_rows_of_one_metric(spark):
     report = reports.report_product_sales(f, products)
     top = reports.report_preview(report, "top_10_products", 3).collect()
     assert [r.rank for r in top] == [1, 2, 3] and [r.product_id for r in top] == [14, 13, 12]
+
+
+def test_a_month_without_prices_has_revenue_zero(spark):
+    dates = spark.createDataFrame([(1, dt.date(2021, 1, 5), 2021, 1, 1, "January")], DATES)
+    (row,) = reports.report_time_sales(fact(spark, [(1, 1, 1, 1, None, None)]), dates).collect()
+    assert (row.orders_count, row.total_quantity, row.total_revenue, row.avg_order_value) == (1, 0, 0.0, 0.0)
+
+
+def test_correlation_of_the_largest_quantities(spark):
+    products = spark.createDataFrame([product(1, "1.0", 1), product(2, "5.0", 1)], PRODUCT)
+    most = 2147483647
+    sales = fact(spark, [(1, 1, 1, 1, most, "1.00"), (1, 1, 1, 1, most, "1.00"), (1, 1, 2, 1, 1, "1.00"), (1, 1, 2, 1, most, "1.00")])
+    (row,) = reports.rating_quantity_correlation(sales, products).collect()
+    assert abs(row[0] + 3 ** -0.5) < 1e-6
+    unknown = reports.report_product_quality(fact(spark, [(1, 1, 9, 1, 1, "1.00")]), products).collect()
+    assert [r.metric for r in unknown] == ["rating_sales_correlation"]

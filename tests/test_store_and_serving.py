@@ -6,8 +6,11 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from petledger.sources.serving import json_rows, read_served, served_schema, write_served
 from petledger.sources.store import TableNotFound, VersionedStore
+from petledger.sources.warehouse import range_options
 
 
 def test_versions_replace_and_append(spark, scratch_dir):
@@ -31,6 +34,26 @@ def test_missing_table(spark, scratch_dir):
     raise AssertionError("expected TableNotFound")
 
 
+def test_a_failed_read_is_not_a_missing_table(spark, scratch_dir):
+    class Unreadable:
+        @property
+        def read(self):
+            raise OSError("storage is away")
+
+    store = VersionedStore(spark, scratch_dir)
+    store.write(spark.range(3), "t")
+    other = VersionedStore(Unreadable(), scratch_dir)
+    with pytest.raises(OSError):
+        other.exists("t")
+    assert VersionedStore(spark, scratch_dir).read("t").count() == 3
+
+
+def test_database_reads_are_split_by_size():
+    assert range_options("id", 1, 90, 2_500_000, 1_000_000) == {
+        "partitionColumn": "id", "lowerBound": "1", "upperBound": "91", "numPartitions": "3"}
+    assert range_options("id", None, None, 0, 10) == {}
+
+
 def test_json_rows_keep_nulls_and_text(spark, scratch_dir):
     # Made-up report rows: Cyrillic, quotes, a newline, nulls and a decimal.
     rows = [
