@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found by hashing their sentences and lines.
-
-A text is cut into units that end with a line or a sentence. Units are
-normalised (small letters, single spaces) and hashed, and digests are grouped
-over the whole corpus. The earliest occurrence by document id and place stays;
-later ones are repeats. Neighbouring repeats are joined to spans, and spans of
-few words are left alone: short phrases recur in any language.
+"""Passages that repeat across documents, found by hashing their lines and the clauses in them.
+
+A text is cut into units that end with a line, a sentence or a clause, so that a
+passage set into the middle of a line is found too, but for its first few words.
+Units are normalised (small letters, single spaces) and hashed, and digests are
+grouped over the whole corpus. The earliest occurrence by document id and place
+stays; later ones are repeats. Neighbouring repeats are joined to spans, and
+spans of few words are left alone: short phrases recur in any language.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from petledger.llm.text_arrays import NOT_SPACE, as_bytes, text_slices, words_of
 from petledger.session import Scratch
 
-LEAST_WORDS = 25
+LEAST_WORDS = 20
 
-_ENDS_SENTENCE = np.zeros(256, dtype=bool)
-_ENDS_SENTENCE[[ord(c) for c in ".!?"]] = True
+_ENDS_UNIT = np.zeros(256, dtype=bool)
+_ENDS_UNIT[[ord(c) for c in ".!?,;:"]] = True
 _MIX = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -34,7 +35,7 @@ def text_units(data: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     text = np.searchsorted(begins, words.begin, "right") - 1
     lines = np.cumsum(data == 10, dtype=np.int32)
     new = np.ones(len(text), dtype=bool)
-    new[1:] = (text[1:] != text[:-1]) | _ENDS_SENTENCE[data[words.end[:-1] - 1]] | (lines[words.begin[1:]] != lines[words.end[:-1] - 1])
+    new[1:] = (text[1:] != text[:-1]) | _ENDS_UNIT[data[words.end[:-1] - 1]] | (lines[words.begin[1:]] != lines[words.end[:-1] - 1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(text)))
     place = (np.arange(len(text)) - np.repeat(first, count)).astype(np.uint64)

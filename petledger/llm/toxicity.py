@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from petledger.llm.text_arrays import ALPHANUMERIC, NOT_SPACE, as_bytes, text_slices, words_of
 from petledger.llm.training import labelled_texts
 
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 6000
 LEAST_DOCUMENTS = 5
 FOLDS = 5
 LEAST_DEVIATION = 5
@@ -110,9 +110,9 @@ def fit_chain(words: list[np.ndarray], wanted: np.ndarray) -> Chain:
     keys = np.concatenate([*words, np.zeros(0, np.uint64)])
     vocabulary, term, count = np.unique(keys, return_inverse=True, return_counts=True)
     common = count >= LEAST_DOCUMENTS
-    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    text = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
     used = common[term]
-    presence = Presence(text[used], (np.cumsum(common) - 1)[term[used]], len(words))
+    presence = Presence(text[used], (np.cumsum(common, dtype=np.int32) - 1)[term[used]], len(words))
     vocabulary, terms = vocabulary[common], int(common.sum())
     fold, everyone = np.arange(len(words)) % FOLDS, np.ones(len(words), dtype=bool)
     known, chain = np.zeros((len(words), 0)), Chain(vocabulary, [], [], [], [])

@@ -11,7 +11,7 @@ from petledger.llm import repeated_text
 def units(text):
     found = []
     for line in re.finditer(r"[^\n]+", text or ""):
-        for m in re.finditer(r"[^\x20\x09-\x0D](?:.*?[.!?](?=[\x20\x09-\x0D]|$)|.*[^\x20\x09-\x0D]|)", line[0], re.S):
+        for m in re.finditer(r"[.!?,;:](?=[\x20\x09-\x0D]|$)|[^\x20\x09-\x0D](?:.*?[.!?,;:](?=[\x20\x09-\x0D]|$)|.*[^\x20\x09-\x0D]|)", line[0], re.S):
             low = "".join(c.lower() if "A" <= c <= "Z" else c for c in m[0])
             found.append((line.start() + m.start(), line.start() + m.end(), tuple(re.findall(r"[^\x20\x09-\x0D]+", low))))
     return found
