@@ -8,14 +8,16 @@ number of words unchanged, until each has reached 0 or 1. With two totals to
 keep, any three open documents allow such a move, so at most two stay open.
 
 A source is settled in blocks of bounded size side by side. The few documents
-that blocks leave open are settled again together, until one block is left in
-which the last two are rounded to whichever side is nearer in words.
+that blocks leave open are settled again together, until one block is left. Of
+that block a few documents of all sizes wait for the landing, in which every way
+to take them is weighed and the one nearest to the expected words is chosen.
 """
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST = 2
 BLOCK_ROWS = 2048
+LANDING = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,14 +64,16 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share
 def settle(sizes: list[int], share: float | list[float], pick: random.Random, last: bool) -> list[float]:
     """Move inclusion probabilities to 0 or 1, keeping their sum and their sum weighted by size.
 
-    At most two stay in between; with ``last`` those are rounded so that the
-    words taken differ least from the words expected.
+    At most two stay in between; with ``last`` those are settled by ``land``,
+    together with some units of all sizes that were left out for it.
     """
     chance = list(share) if isinstance(share, list) else [share] * len(sizes)
     expected = sum(c * s for c, s in zip(chance, sizes))
+    waiting = [i for i, c in enumerate(chance) if 0 < c < 1]
+    landing = set(waiting[:: -(-len(waiting) // LANDING)]) if last and waiting else set()
     active: list[int] = []
-    for unit in range(len(sizes)):
-        if not 0 < chance[unit] < 1:
+    for unit in waiting:
+        if unit in landing:
             continue
         active.append(unit)
         if len(active) < 3:
@@ -83,15 +88,21 @@ def settle(sizes: list[int], share: float | list[float], pick: random.Random, la
             if chance[i] < 1e-9 or chance[i] > 1 - 1e-9:
                 chance[i] = float(round(chance[i]))
         active = [i for i in active if 0 < chance[i] < 1]
-    if last and active:
-        open_words = expected - sum(c * s for i, (c, s) in enumerate(zip(chance, sizes)) if i not in active)
-        ways = [[w >> k & 1 for k in range(len(active))] for w in range(1 << len(active))]
-        best = min(ways, key=lambda way: abs(sum(x * sizes[i] for x, i in zip(way, active)) - open_words))
-        for x, i in zip(best, active):
-            chance[i] = float(x)
+    if last:
+        few = sorted(landing.union(active))
+        open_words = expected - sum(c * s for i, (c, s) in enumerate(zip(chance, sizes)) if i not in few)
+        for i, taken in zip(few, land([sizes[i] for i in few], sum(chance[i] for i in few), open_words)):
+            chance[i] = taken
     return chance
 
 
+def land(sizes: list[int], number: float, words: float) -> list[float]:
+    """The choice among a few units that comes nearest to ``words``, of those within one of the expected ``number``."""
+    ways = (np.arange(1 << len(sizes))[:, None] >> np.arange(len(sizes))) & 1
+    ways = ways[np.abs(ways.sum(axis=1) - number) <= 1]
+    return ways[np.argmin(np.abs(ways @ np.array(sizes, dtype=float) - words))].astype(float).tolist()
+
+
 def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
     """One block of one source, largest documents first, so that small ones stay open."""
     block = block.sort_values(["size", "order", "doc_id"], ascending=[False, True, True], kind="stable", ignore_index=True)
