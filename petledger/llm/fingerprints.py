@@ -8,6 +8,14 @@ byte of each value.
 To edit texts, each document must meet the one after it. Texts are range-sorted
 by id once, packed for the way, and read in order; only the last text of each
 range has its neighbour elsewhere, and those few are joined afterwards.
+
+Classes of similar texts come from bands: short pieces of the fingerprint, of
+which similar texts share several. Rows are range-sorted by band, so that texts
+with the same piece, and among them those that agree furthest, are neighbours.
+Each neighbour pair is a candidate, whose Jaccard similarity is then computed
+from the whole shingle sets. A text has one next neighbour in each band, however
+many share the piece, so a large group is neither gathered nor expanded; bands
+sort equal texts differently, so that members of a group meet several others.
 """
 
 from __future__ import annotations
@@ -24,12 +32,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petledger.llm.text_arrays import ALPHANUMERIC, as_bytes, shingle_keys, text_slices, words_of
+from petledger.operators.components import connected_components
 from petledger.session import Scratch, shuffle_partitions
 
 SHINGLE = 5
 SIZE = 128
 PAIR_BYTES = 4 << 20
 SPLITS_IN_RANGE = 8
+BANDS = 25
+BAND_BYTES = 5
+ORDER_BYTES = 2
+LEAST_SIMILARITY = 0.8
+#: Odd factors: each sorts the same 64-bit numbers in another order, and its inverse leads back.
+ORDERS = tuple(0x9E3779B97F4A7C15 * k & 0xFFFFFFFFFFFFFFFF for k in (1, 3, 5, 7, 9))
 
 _RANDOM = np.random.default_rng(1997)
 _FACTORS = _RANDOM.integers(0, 1 << 31, SIZE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -184,6 +199,95 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     return walked.filter("tail is null").select(_NAMES).unionByName(joined.mapInArrow(_join_ranges, f"doc_id {kind}, {_SHAPE}"))
 
 
+def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each (node, fingerprint) one row a band: its number, its bytes and those after them; and the node's place in the band's order."""
+    for batch in batches:
+        prints = np.frombuffer(bytes.fromhex("".join(batch.column(1).to_pylist())), np.uint8).reshape(-1, SIZE).astype(np.int64)
+        node = batch.column(0).to_numpy().view(np.uint64)
+        for band in range(BANDS):
+            key = np.full(len(prints), band, dtype=np.int64)
+            for at in range(BAND_BYTES + ORDER_BYTES):
+                key = key << 8 | prints[:, (band * BAND_BYTES + at) % SIZE]
+            place = (node * np.uint64(ORDERS[band % len(ORDERS)])).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place)], names=["band", "place"])
+
+
+def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows that follow each other and share their band."""
+    last, back = np.zeros((2, 0), dtype=np.int64), np.array([pow(x, -1, 1 << 64) for x in ORDERS], dtype=np.uint64)
+    for batch in batches:
+        band, place = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        node = (place.view(np.uint64) * back[(band >> 8 * (BAND_BYTES + ORDER_BYTES)) % len(ORDERS)]).view(np.int64)
+        same = np.flatnonzero(band[1:] >> 8 * ORDER_BYTES == band[:-1] >> 8 * ORDER_BYTES)
+        last = np.stack([band[-1:], place[-1:]])
+        ends = np.minimum(node[same], node[same + 1]), np.maximum(node[same], node[same + 1])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["a", "b"])
+
+
+def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different shingles of each text as sorted 32-bit keys."""
+    for batch in batches:
+        for low, high, data, begins in text_slices(batch.column(1)):
+            texts, keys = text_shingles(data, begins)
+            parts = np.split((keys >> np.uint64(32)).astype(np.uint32), np.searchsorted(texts, np.arange(1, high - low)))
+            sets = pa.array([np.unique(part).tobytes() for part in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), sets], names=["node", "shingles"])
+
+
+def _similar(least: float):
+    """Those pairs (a, b) whose shingle sets have a Jaccard similarity of ``least`` or more."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for one, other in zip(batch.column(2), batch.column(3)):
+                one, other = (np.frombuffer(x.as_buffer(), np.uint32) for x in (one, other))
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                keep.append(common >= least * max(1, len(one) + len(other) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def similar_classes(docs: DataFrame, prints: DataFrame, least: float = LEAST_SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(node, class_id) for each fingerprint in ``prints`` (doc_id, fingerprint) that stands for more than one document.
+
+    ``node`` is the fingerprint's xxhash64, ``class_id`` the smallest id
+    reachable over similar texts. Texts with the same fingerprint are alike in
+    nearly all shingles and count as similar; all other links are verified.
+    Texts without words are one class. Fingerprints that only rows without an id
+    have are left out. Of rows that repeat an id, one text is compared.
+    """
+    scratch = Scratch(docs.sparkSession)
+    distinct = scratch.write(
+        prints.groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+        .filter("first_id is not null")
+        .select(F.xxhash64("fingerprint").alias("node"), "fingerprint", "first_id", "n"),
+        "distinct-fingerprints",
+    )
+    bands = scratch.write(distinct.select("node", "fingerprint").mapInArrow(_bands, "band long, place long"), "fingerprint-bands")
+    sorted_bands = bands.repartitionByRange("band", "place").sortWithinPartitions("band", "place")
+    pairs = scratch.write(sorted_bands.mapInArrow(_neighbours, "a long, b long").distinct(), "similar-candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(distinct.select("node", "first_id"), "node")
+    texts = docs.select(F.col(doc_id).alias("first_id"), as_bytes(text).alias("data")).join(wanted, "first_id").select("node", "data")
+    sets = scratch.write(texts.mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
+    )
+    links = both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(least), "a long, b long")
+    linked = scratch.write(connected_components(links, "a", "b"), "similar-components")
+    rooted = distinct.join(linked, "node", "left").select("node", "first_id", "n", F.coalesce("component", "node").alias("root"))
+    classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("n").alias("size")).filter("size > 1")
+    named = scratch.write(rooted.join(classes, "root").select("node", "class_id"), "similar-classes")
+    scratch.drop_all(keep=(named,))
+    return named
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts, and how alike they are."""
-    return edited_fingerprints(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Fingerprints of all documents and of their edited texts, how alike they are, and each document's class of similar ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    prints = edited_fingerprints(docs)
+    classes = similar_classes(docs, prints.select("doc_id", "fingerprint"))
+    named = prints.join(classes, F.xxhash64("fingerprint") == F.col("node"), "left")
+    return named.select(*prints.columns, F.coalesce("class_id", "doc_id").alias("class_id"))

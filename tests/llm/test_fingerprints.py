@@ -52,3 +52,29 @@ def test_likeness_follows_jaccard_similarity():
         both = fingerprints.shorten(fingerprints.signatures(np.frombuffer(a + b, np.uint8), np.array([0, len(a), len(a) + len(b)])))
         errors.append(abs(fingerprints.likeness(both[0], both[1]) - jaccard(a.decode(), b.decode())))
     assert max(errors) < 0.15
+
+
+def test_similar_texts_share_a_class(spark):
+    pick = random.Random(4)
+    rows = []
+    for group in range(40):
+        words = [f"w{pick.randrange(5000)}" for _ in range(pick.choice([30, 120, 400]))]
+        for _ in range(pick.choice([1, 2, 3, 30])):
+            changed = list(words)
+            for _ in range(pick.randrange(0, 1 + len(words) // 100)):
+                changed[pick.randrange(len(words))] = "other"
+            rows.append((len(rows), " ".join(changed)))
+    rows += [(9000, None), (9001, " . "), (9002, "two words"), (9003, "Two, words"), (5, rows[5][1]), (None, rows[7][1]), (None, "nobody's text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    prints = fingerprints.edited_fingerprints(docs).selectExpr("doc_id", "fingerprint", "xxhash64(fingerprint) as node")
+    got = prints.join(fingerprints.similar_classes(docs, prints), "node", "left").selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id")
+    found = {r["doc_id"]: r["class_id"] for r in got.collect() if r["doc_id"] is not None}
+    named = dict(r for r in rows if r[0] is not None)
+    root = {i: i for i in named}
+    for i in sorted(named):
+        for j in sorted(named):
+            if j < i and root[i] != root[j] and jaccard(named[i] or "", named[j] or "") >= 0.8:
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if v == high else v for k, v in root.items()}
+    assert found == root
+    assert fingerprints.similar_classes(docs.limit(0), prints.limit(0)).count() == 0
