@@ -38,6 +38,7 @@ from petledger.session import Scratch, shuffle_partitions
 SHINGLE = 5
 SIZE = 128
 PAIR_BYTES = 4 << 20
+PACK_LEVEL = 6
 SPLITS_IN_RANGE = 8
 BANDS = 25
 BAND_BYTES = 5
@@ -118,12 +119,19 @@ def describe(pairs: list[Pair]) -> list[pa.Array]:
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=PACK_LEVEL).compress
     for batch in batches:
         packed = pa.array([pack(x.as_py()) for x in batch.column(2)], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], names=["doc_id", "tie", "packed"])
 
 
+def packed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, tie, packed): each text compressed for a shuffle, and its hash to order rows that repeat an id."""
+    kind = docs.schema[doc_id].dataType.simpleString()
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("tie"), as_bytes(text))
+    return rows.mapInArrow(_pack, f"doc_id {kind}, tie long, packed binary")
+
+
 def _unpack(packed: bytes) -> str:
     return zstandard.ZstdDecompressor().decompress(packed).decode()
 
@@ -180,9 +188,7 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     spark = docs.sparkSession
     kind = docs.schema[doc_id].dataType.simpleString()
     scratch = Scratch(spark)
-    packed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("tie"), as_bytes(text)).mapInArrow(
-        _pack, f"doc_id {kind}, tie long, packed binary"
-    )
+    packed = packed_texts(docs, doc_id, text)
     order = [F.col("doc_id").desc_nulls_last(), F.col("tie")]
     ranges = max(shuffle_partitions(spark), docs.rdd.getNumPartitions() // SPLITS_IN_RANGE)
     walked = scratch.write(
@@ -225,13 +231,15 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different shingles of each text as sorted 32-bit keys."""
+    """The different shingles of each packed text as sorted 32-bit keys."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for low, high, data, begins in text_slices(batch.column(1)):
-            texts, keys = text_shingles(data, begins)
-            parts = np.split((keys >> np.uint64(32)).astype(np.uint32), np.searchsorted(texts, np.arange(1, high - low)))
-            sets = pa.array([np.unique(part).tobytes() for part in parts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), sets], names=["node", "shingles"])
+        sets = []
+        for packed in batch.column(1):
+            data = np.frombuffer(unpack(packed.as_py()), np.uint8)
+            keys = text_shingles(data, np.array([0, len(data)]))[1]
+            sets.append(np.unique((keys >> np.uint64(32)).astype(np.uint32)).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
 def _similar(least: float):
@@ -266,11 +274,11 @@ def similar_classes(docs: DataFrame, prints: DataFrame, least: float = LEAST_SIM
         .select(F.xxhash64("fingerprint").alias("node"), "fingerprint", "first_id", "n"),
         "distinct-fingerprints",
     )
-    bands = scratch.write(distinct.select("node", "fingerprint").mapInArrow(_bands, "band long, place long"), "fingerprint-bands")
+    bands = distinct.select("node", "fingerprint").mapInArrow(_bands, "band long, place long")
     sorted_bands = bands.repartitionByRange("band", "place").sortWithinPartitions("band", "place")
     pairs = scratch.write(sorted_bands.mapInArrow(_neighbours, "a long, b long").distinct(), "similar-candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(distinct.select("node", "first_id"), "node")
-    texts = docs.select(F.col(doc_id).alias("first_id"), as_bytes(text).alias("data")).join(wanted, "first_id").select("node", "data")
+    texts = packed_texts(docs, doc_id, text).join(wanted, F.col("doc_id") == F.col("first_id")).select("node", "packed")
     sets = scratch.write(texts.mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
