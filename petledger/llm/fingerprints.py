@@ -13,9 +13,13 @@ Classes of similar texts come from bands: short pieces of the fingerprint, of
 which similar texts share several. Rows are range-sorted by band, so that texts
 with the same piece, and among them those that agree furthest, are neighbours.
 Each neighbour pair is a candidate, whose Jaccard similarity is then computed
-from the whole shingle sets. A text has one next neighbour in each band, however
-many share the piece, so a large group is neither gathered nor expanded; bands
-sort equal texts differently, so that members of a group meet several others.
+from the whole shingle sets. Bands sort equal texts differently, so that members
+of a group meet several others, and most groups are whole after this.
+
+What neighbours leave apart is compared in full: all texts that share a piece but
+not yet a class, in blocks of bounded size that tasks take pair by pair. Sketches
+of the shingle sets rule out nearly all dissimilar pairs there and never a similar
+one, so that a large group of texts just below the limit makes few candidates.
 """
 
 from __future__ import annotations
@@ -44,6 +48,9 @@ BANDS = 25
 BAND_BYTES = 5
 ORDER_BYTES = 2
 LEAST_SIMILARITY = 0.8
+BLOCK_NODES = 1024
+COMPARED_ROWS = 256
+SKETCH_BITS = 512
 #: Odd factors: each sorts the same 64-bit numbers in another order, and its inverse leads back.
 ORDERS = tuple(0x9E3779B97F4A7C15 * k & 0xFFFFFFFFFFFFFFFF for k in (1, 3, 5, 7, 9))
 
@@ -205,15 +212,25 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     return walked.filter("tail is null").select(_NAMES).unionByName(joined.mapInArrow(_join_ranges, f"doc_id {kind}, {_SHAPE}"))
 
 
+def _prints(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex("".join(column.to_pylist())), np.uint8).reshape(-1, SIZE).astype(np.int64)
+
+
+def _band_keys(prints: np.ndarray, band: int, size: int) -> np.ndarray:
+    """The band's number and the ``size`` bytes from where it begins."""
+    key = np.full(len(prints), band, dtype=np.int64)
+    for at in range(size):
+        key = key << 8 | prints[:, (band * BAND_BYTES + at) % SIZE]
+    return key
+
+
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each (node, fingerprint) one row a band: its number, its bytes and those after them; and the node's place in the band's order."""
     for batch in batches:
-        prints = np.frombuffer(bytes.fromhex("".join(batch.column(1).to_pylist())), np.uint8).reshape(-1, SIZE).astype(np.int64)
+        prints = _prints(batch.column(1))
         node = batch.column(0).to_numpy().view(np.uint64)
         for band in range(BANDS):
-            key = np.full(len(prints), band, dtype=np.int64)
-            for at in range(BAND_BYTES + ORDER_BYTES):
-                key = key << 8 | prints[:, (band * BAND_BYTES + at) % SIZE]
+            key = _band_keys(prints, band, BAND_BYTES + ORDER_BYTES)
             place = (node * np.uint64(ORDERS[band % len(ORDERS)])).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place)], names=["band", "place"])
 
@@ -257,6 +274,165 @@ def _similar(least: float):
     return run
 
 
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each (node, fingerprint, root) one row a band."""
+    for batch in batches:
+        prints = _prints(batch.column(1))
+        for band in range(BANDS):
+            yield pa.RecordBatch.from_arrays([pa.array(_band_keys(prints, band, BAND_BYTES)), batch.column(2), batch.column(0)], names=["band", "root", "node"])
+
+
+_BLOCK = "band long, block long, low long, high long, members array<struct<root: long, node: long>>"
+
+
+def _blocks(most: int):
+    """Cut sorted rows (band, root, node) into blocks of up to ``most`` that share their band.
+
+    A band with a single root has nothing to compare and is left out, unless it may go on in another range.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, edge = TaskContext.get().partitionId() << 32, np.zeros((3, 0), dtype=np.int64), True
+
+        def cut(rows: np.ndarray, whole: bool) -> Iterator[pa.RecordBatch]:
+            nonlocal number, edge
+            first = np.flatnonzero(np.diff(rows[0], prepend=rows[0, 0] - 1))
+            last = np.append(first[1:], rows.shape[1]) - 1
+            wanted = rows[1, first] != rows[1, last]
+            wanted[0] |= edge
+            wanted[-1] |= not whole
+            edge = False
+            starts = [at for a, b in zip(first[wanted], last[wanted]) for at in range(a, b + 1, most)]
+            ends = [min(at + most, b + 1) for a, b in zip(first[wanted], last[wanted]) for at in range(a, b + 1, most)]
+            if starts:
+                taken = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)])
+                pairs = pa.StructArray.from_arrays([pa.array(rows[1, taken]), pa.array(rows[2, taken])], names=["root", "node"])
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *np.subtract(ends, starts)]), pa.int32()), pairs)
+                columns = [rows[0, starts], number + np.arange(len(starts)), rows[1, starts], rows[1, np.array(ends) - 1]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], names=["band", "block", "low", "high", "members"])
+                number += len(starts)
+
+        for batch in batches:
+            held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            if held.shape[1] and (end := int(np.searchsorted(held[0], held[0, -1]))):
+                yield from cut(held[:, :end], True)
+                held = held[:, end:]
+        if held.shape[1]:
+            yield from cut(held, False)
+
+    return run
+
+
+def odd_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each remainder of the keys: whether an odd number of them have it.
+
+    Two sketches differ in at most as many bits as the sets differ in members.
+    Their size is a power of two and grows with the set; halves laid over each
+    other (exclusive or) give the sketch of half the size.
+    """
+    bits = max(SKETCH_BITS, 1 << (4 * len(shingles)).bit_length())
+    odd = np.bincount(shingles & np.uint32(bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(1)]
+        columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array([odd_sketch(x) for x in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["node", "size", "sketch"])
+
+
+class Side(NamedTuple):
+    """Texts of one block whose sketches have the same size."""
+
+    root: np.ndarray
+    node: np.ndarray
+    size: np.ndarray
+    sketch: np.ndarray
+
+
+def _sides(rows: list[tuple[int, int, int, bytes]]) -> dict[int, Side]:
+    """(root, node, size, sketch) by the sketch's size in words of 64 bits."""
+    by_width: dict[int, list] = {}
+    for row in rows:
+        by_width.setdefault(len(row[3]) // 8, []).append(row)
+    return {
+        width: Side(*(np.array(c, dtype=np.int64) for c in list(zip(*some))[:3]), np.frombuffer(b"".join(r[3] for r in some), np.uint64).reshape(-1, width))
+        for width, some in by_width.items()
+    }
+
+
+def maybe_similar(one: Side, other: Side, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes of all pairs with different roots that their sizes and sketches allow a Jaccard similarity of ``least``."""
+    a, b = one.sketch, other.sketch
+    while a.shape[1] != b.shape[1]:
+        if a.shape[1] > b.shape[1]:
+            a = a[:, : a.shape[1] // 2] ^ a[:, a.shape[1] // 2 :]
+        else:
+            b = b[:, : b.shape[1] // 2] ^ b[:, b.shape[1] // 2 :]
+    b = np.ascontiguousarray(b.T)
+    for low in range(0, len(a), COMPARED_ROWS):
+        part = slice(low, low + COMPARED_ROWS)
+        differ = np.zeros((len(a[part]), b.shape[1]), dtype=np.int32)
+        for word in range(len(b)):
+            differ += np.bitwise_count(a[part, word, None] ^ b[word])
+        sizes = one.size[part, None] + other.size
+        apart = np.maximum(differ, np.abs(one.size[part, None] - other.size))
+        x, y = np.nonzero((apart * (1 + least) <= (1 - least) * sizes + 1e-6) & (one.root[part, None] != other.root))
+        yield one.node[part][x], other.node[y]
+
+
+def _compare(least: float):
+    """Candidates within and between blocks, from rows (band, one, other, second, root, node, size, sketch) sorted by the first three."""
+
+    def pairs(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        first, second = (_sides([r[1:] for r in rows if r[0] == side]) for side in (False, True))
+        for one in first.values():
+            for other in (second or first).values():
+                for a, b in maybe_similar(one, other, least):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, rows = None, []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[:3] != key:
+                    yield from pairs(rows)
+                    key, rows = row[:3], []
+                rows.append(row[3:])
+        yield from pairs(rows)
+
+    return run
+
+
+def _apart_in_band(members: DataFrame, sets: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """Candidates (a, b) among all ``members`` (node, fingerprint, root) that share a band but not their root."""
+    rows = members.mapInArrow(_members, "band long, root long, node long")
+    order = ["band", "root", "node"]
+    blocks = scratch.write(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_blocks(BLOCK_NODES), _BLOCK), "band-blocks")
+    side = lambda name: blocks.select("band", *[F.col(c).alias(f"{name}_{c}") for c in ("block", "low", "high", "members")])
+    several = F.least("one_low", "other_low") != F.greatest("one_high", "other_high")
+    met = side("one").join(side("other"), "band").filter((F.col("one_block") <= F.col("other_block")) & several)
+    both = F.array(F.struct(F.lit(False).alias("second"), F.col("one_members").alias("members")), F.struct(F.lit(True).alias("second"), F.col("other_members").alias("members")))
+    cell = ["band", "one_block", "other_block"]
+    listed = (
+        met.select(*cell, F.inline(both))
+        .filter("not second or one_block <> other_block")
+        .select(*cell, "second", F.inline("members"))
+    )
+    sketched = listed.join(sets.mapInArrow(_sketches, "node long, size long, sketch binary"), "node")
+    dealt = sketched.select(*cell, "second", "root", "node", "size", "sketch").repartition(*cell).sortWithinPartitions(*cell)
+    return dealt.mapInArrow(_compare(least), "a long, b long").distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those ``pairs`` (a, b) that are similar by their whole ``sets`` (node, shingles)."""
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
+    )
+    return both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(least), "a long, b long")
+
+
 def similar_classes(docs: DataFrame, prints: DataFrame, least: float = LEAST_SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(node, class_id) for each fingerprint in ``prints`` (doc_id, fingerprint) that stands for more than one document.
 
@@ -280,10 +456,10 @@ def similar_classes(docs: DataFrame, prints: DataFrame, least: float = LEAST_SIM
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(distinct.select("node", "first_id"), "node")
     texts = packed_texts(docs, doc_id, text).join(wanted, F.col("doc_id") == F.col("first_id")).select("node", "packed")
     sets = scratch.write(texts.mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
-    )
-    links = both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(least), "a long, b long")
+    near = scratch.write(connected_components(_verified(pairs, sets, least), "a", "b"), "neighbour-components")
+    members = sets.select("node").join(distinct.select("node", "fingerprint"), "node").join(near, "node", "left")
+    apart = _apart_in_band(members.select("node", "fingerprint", F.coalesce("component", "node").alias("root")), sets, least, scratch)
+    links = near.toDF("a", "b").unionByName(_verified(apart, sets, least))
     linked = scratch.write(connected_components(links, "a", "b"), "similar-components")
     rooted = distinct.join(linked, "node", "left").select("node", "first_id", "n", F.coalesce("component", "node").alias("root"))
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("n").alias("size")).filter("size > 1")

@@ -78,3 +78,36 @@ def test_similar_texts_share_a_class(spark):
                 root = {k: low if v == high else v for k, v in root.items()}
     assert found == root
     assert fingerprints.similar_classes(docs.limit(0), prints.limit(0)).count() == 0
+
+
+def test_pairs_in_a_large_group_of_less_similar_texts_share_a_class(spark):
+    pick = random.Random(6)
+    template, new = [f"t{i}" for i in range(200)], iter(range(10**9))
+
+    def changed(words, n):
+        at = pick.randrange(len(words) - n)
+        return [*words[:at], *(f"n{next(new)}" for _ in range(n)), *words[at + n :]]
+
+    singles = [changed(changed(template, 8), 8) for _ in range(3000)]
+    texts = [" ".join(x) for x in singles] + [" ".join(changed(x, 14)) for x in singles[:600]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    prints = fingerprints.edited_fingerprints(docs).selectExpr("doc_id", "fingerprint", "xxhash64(fingerprint) as node")
+    got = prints.join(fingerprints.similar_classes(docs, prints), "node", "left").selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id")
+    found = {r["doc_id"]: r["class_id"] for r in got.collect()}
+    similar = [i for i in range(600) if jaccard(texts[i], texts[3000 + i]) >= 0.8]
+    assert len(similar) > 500
+    assert [i for i in similar if found[i] != found[3000 + i]] == []
+    assert len(set(found.values())) > 2000
+
+
+def test_sketches_never_rule_out_a_similar_pair():
+    pick = np.random.default_rng(5)
+    for size in (1, 7, 90, 127, 128, 700, 5000):
+        one = np.unique(pick.integers(0, 1 << 32, size, dtype=np.uint32))
+        for kept in (1.0, 0.95, 0.9, 0.85, 0.7):
+            other = np.unique(np.concatenate([one[: round(len(one) * kept)], pick.integers(0, 1 << 32, round(size * (1 - kept)), dtype=np.uint32)]))
+            common = len(np.intersect1d(one, other))
+            (a,), (b,) = (fingerprints._sides([(n, n, len(x), fingerprints.odd_sketch(x))]).values() for n, x in ((1, one), (2, other)))
+            passed = sum(len(x) for x, _ in fingerprints.maybe_similar(a, b, 0.8))
+            assert passed or common < 0.8 * (len(one) + len(other) - common)
+            assert not passed or kept > 0.7 or size < 90
