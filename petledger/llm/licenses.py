@@ -4,7 +4,9 @@ Templates are winnowed: of every few neighbouring word shingles the one with the
 smallest hash stays, and an inverted index leads from those hashes to template
 and place. Shingles of a document that stand in the index name candidates, each
 with the place where the template would begin. A banded alignment of template
-and document words then measures how much of the template is there, and where.
+and document words then measures how much of the template is there, and where. Many
+licenses differ in a word or a number: of templates that match one place, the one
+with the most words there, less those that are missing, is reported.
 
 Templates are few, so their index goes to every task, and documents are read
 once without a shuffle.
@@ -12,6 +14,8 @@ once without a shuffle.
 
 from __future__ import annotations
 
+import json
+import pkgutil
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,21 +31,8 @@ WINDOW = 4
 BAND = 12
 LEAST_COVERAGE = 0.8
 
-#: Notices and short license texts by SPDX identifier.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
-)
+#: Notices and full license texts by SPDX identifier.
+TEMPLATES = tuple((x["license"], x["text"]) for x in json.loads(pkgutil.get_data(__package__, "license_templates.json")))
 
 
 class TemplateIndex(NamedTuple):
@@ -97,37 +88,82 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
     return int(count[best]), int(begin[best]), int(end[best])
 
 
+class Match(NamedTuple):
+    """Template, its words found in order, and the first and last place of them in the document."""
+
+    template: int
+    count: int
+    first: int
+    last: int
+
+
+def _same_place(a: Match, b: Match) -> bool:
+    """Whether two matches share more than half of the shorter one."""
+    return 2 * (min(a.last, b.last) - max(a.first, b.first) + 1) > min(a.last - a.first, b.last - b.first) + 1
+
+
+def _in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words the two have in common in any order, repeats included."""
+    (a, of_a), (b, of_b) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    _, x, y = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return int(np.minimum(of_a[x], of_b[y]).sum())
+
+
+def best_matches(index: TemplateIndex, words: np.ndarray, candidates: list[tuple[int, int]], least: float) -> list[Match]:
+    """The best match of each place in one document, from sorted candidates (template, place where it would begin)."""
+    score = lambda m: 2 * m.count - len(index.words[m.template])
+    whole = []
+    for template, shift in candidates:
+        size = len(index.words[template])
+        if shift >= 0 and np.array_equal(words[shift : shift + size], index.words[template]):
+            whole.append(Match(template, size, shift, shift + size - 1))
+    found, previous = list(whole), None
+    for template, shift in candidates:
+        own = index.words[template]
+        band = min(BAND, len(own) // 2)
+        if previous and previous[0] == template and shift - previous[1] <= band:
+            continue
+        near = words[max(0, shift - band) : shift + len(own) + band]
+        if len(near) < least * len(own):
+            continue
+        present = _in_common(own, near)
+        most = Match(template, present, shift, shift + len(own) - 1)
+        if present < least * len(own) or any(score(m) >= score(most) and _same_place(m, most) for m in found):
+            continue
+        previous = (template, shift)
+        match = Match(template, *align(own, words, shift, band))
+        if match.count >= least * len(own):
+            found.append(match)
+    kept: list[Match] = []
+    for match in sorted(found, key=lambda m: (-score(m), m.template, m.first)):
+        if not any(_same_place(match, k) for k in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: m.first)
+
+
 def matches(index: TemplateIndex, data: np.ndarray, begins: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, int]]:
-    """(text, template, matched words, begin, end in bytes of the text) of all templates covered well enough."""
+    """(text, template, matched words, begin, end in bytes of the text) of the best template at each place that one covers well enough."""
     words = words_of(data, begins, ALPHANUMERIC)
     hashes = shingle_keys(words.key, SHINGLE)
     low, high = np.searchsorted(index.hashes, hashes, "left"), np.searchsorted(index.hashes, hashes, "right")
     hit = np.flatnonzero(high > low)
-    entry = np.repeat(low[hit], (high - low)[hit]) + np.arange((high - low)[hit].sum()) - np.repeat(np.cumsum((high - low)[hit]) - (high - low)[hit], (high - low)[hit])
-    at = np.repeat(hit, (high - low)[hit])
-    text = np.searchsorted(begins, words.begin[at], "right") - 1
-    shift = at - index.place[entry]
+    n = (high - low)[hit]
+    entry = np.repeat(low[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    at = np.repeat(hit, n)
     bounds = np.searchsorted(words.begin, begins)
-    order = np.lexsort((shift, index.template[entry], text))
-    previous = None
-    for i in order:
-        key = (text[i], index.template[entry[i]])
-        template = index.words[key[1]]
-        band = min(BAND, len(template) // 2)
-        if previous and previous[0] == key and shift[i] - previous[1] <= band:
-            continue
-        previous = (key, shift[i])
-        own = words.key[bounds[text[i]] : bounds[text[i] + 1]]
-        count, first, last = align(template, own, int(shift[i] - bounds[text[i]]), band)
-        if count >= least * len(template):
-            first, last = first + bounds[text[i]], last + bounds[text[i]]
-            yield int(text[i]), int(key[1]), count, int(words.begin[first] - begins[text[i]]), int(words.end[last] - begins[text[i]])
+    text = np.searchsorted(begins, words.begin[at], "right") - 1
+    found = np.unique(np.stack([text, index.template[entry], at - index.place[entry] - bounds[text]], axis=1), axis=0)
+    for some in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1) if len(found) else ():
+        row = int(some[0, 0])
+        own = slice(bounds[row], bounds[row + 1])
+        for m in best_matches(index, words.key[own], [(int(t), int(s)) for _, t, s in some], least):
+            yield row, m.template, m.count, int(words.begin[own][m.first] - begins[row]), int(words.end[own][m.last] - begins[row])
 
 
 def license_matches(
     docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least_coverage: float = LEAST_COVERAGE, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(doc_id, license, template, n_words, coverage, begin, end) for every template found in ``docs``.
+    """(doc_id, license, template, n_words, coverage, begin, end) for every place in ``docs`` that holds a template.
 
     ``coverage`` is the share of the template's words that stand there in order,
     at least ``least_coverage``. Offsets count characters from 0, end exclusive.

@@ -43,3 +43,18 @@ def test_matches_and_their_places(spark):
     assert [g[:2] for g in got if g[0] == 0] == [(0, "CC-BY-NC-4.0")]
     assert {g[0] for g in got} == {0, 1, 2, 6}
     assert licenses.license_matches(docs.limit(0)).count() == 0
+
+
+def test_the_best_template_of_each_place_is_reported(spark):
+    full = {name: max((t for n, t in licenses.TEMPLATES if n == name), key=len) for name in ("MIT", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1")}
+    rows = [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License.", "GPL-1.0-or-later"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        *((text, name) for name, text in full.items()),
+    ]
+    docs = spark.createDataFrame([(i, f"Some words. {text} Other words.") for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"], r["coverage"], r["end"] - r["begin"]) for r in licenses.license_matches(docs).collect())
+    assert [g[:3] for g in got] == [(i, name, 1.0) for i, (_, name) in enumerate(rows)]
+    assert all(len(text) - 2 <= g[3] <= len(text) for g, (text, _) in zip(got, rows))
