@@ -7,7 +7,7 @@ partition), a running sum over those counts gives each partition's offset, and
 the offsets are broadcast back. The broadcast side has exactly one row per
 partition, so its size is bounded by the partition count, not by the data.
 
-The partitioned, sorted rows are written once (``materialize``) before they are
+The partitioned, sorted rows are written once before they are
 counted, so the counts and the in-partition positions come from the same stored
 rows, and nothing upstream is computed twice. Rows that tie on every order
 column are identical and interchangeable.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from petledger.session import materialize, shuffle_partitions
+from petledger.session import Scratch, shuffle_partitions
 
 _ROW = "__row_in_partition"
 _PART = "__partition"
@@ -33,6 +33,7 @@ def number_rows(
     running: dict[str, str] | None = None,
     range_by: list[Column] | None = None,
     keep: list[Column] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add bigint column ``name`` numbering the rows 1..N in ``order``.
 
@@ -44,7 +45,8 @@ def number_rows(
 
     ``range_by``, the first few columns of ``order``, keeps the range bounds
     short where the order is wide. ``keep`` are the columns of the result, worked
-    out before rows are written; by default all of ``df``.
+    out before rows are written; by default all of ``df``. With ``scratch``, the
+    caller can drop the written rows once it has written the result.
     """
     running = running or {}
     n = num_partitions or shuffle_partitions(df.sparkSession)
@@ -56,7 +58,7 @@ def number_rows(
     )
     # monotonically_increasing_id packs (partition << 33) + index in partition.
     ranged = ranged.withColumn(_ROW, F.col(_ROW) - F.shiftleft(F.col(_PART).cast("bigint"), 33))
-    ranged = materialize(ranged.select(*keep, _PART, _ROW) if keep else ranged, "numbered")
+    ranged = (scratch or Scratch(df.sparkSession)).write(ranged.select(*keep, _PART, _ROW) if keep else ranged, "numbered")
     totals = ranged.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.sum(v).alias(f"__sum_{i}") for i, v in enumerate(running)],

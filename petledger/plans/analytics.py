@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from petledger import schema
+from petledger.functions.casts import typed_column, utc_date
 from petledger.operators.metrics import (
     previous_present,
     ratio,
@@ -18,6 +20,7 @@ from petledger.operators.metrics import (
     with_grand_total,
 )
 from petledger.operators.numbering import number_rows
+from petledger.plans.jobs import raw_feed
 from petledger.plans.reports import dated_sales, period_label, sales_by
 from petledger.session import materialize
 from petledger.sources.star import read_table
@@ -343,3 +346,26 @@ def store_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
         share.alias("cumulative_share"),
         (F.coalesce(share_before, F.lit(0.0)) < 0.8).alias("in_top_80"),
     )
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's revenue grew with every month in which export files landed.
+
+    Lines are reduced to one row for each pair of months first, so the running
+    sums order no more than a few rows for each month.
+    """
+    month = lambda day: F.date_format(day, "yyyy-MM")
+    lines = raw_feed(spark, folder).select(
+        month(typed_column("sale_date")).alias("period"),
+        month(utc_date(F.col(schema.FILE_MODIFIED_AT))).alias("landed"),
+        typed_column("sale_total_price").alias("price"),
+    )
+    pairs = lines.filter(F.col("period").isNotNull()).groupBy("period", "landed").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(22,2)").alias("revenue_added")
+    )
+    so_far = Window.partitionBy("period").orderBy("landed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.sum("revenue_added").over(so_far).cast("decimal(22,2)")
+    return pairs.select(
+        "period", "landed", "lines", "revenue_added", known.alias("revenue_known"),
+        ratio(known, F.sum("revenue_added").over(Window.partitionBy("period"))).alias("share_known"),
+    )

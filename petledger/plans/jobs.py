@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from petledger import schema
 from petledger.plans import reports, star_build
 from petledger.plans.typing import typed_sales as type_and_number
+from petledger.session import Scratch
 from petledger.sources.raw import read_feed, scan_width
 from petledger.sources.serving import parse_served, served_schema, stage_served
 from petledger.sources.star import read_table
@@ -41,9 +42,10 @@ def star_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def load_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Type and number every raw line, write the typed table once, and return it read back."""
-    store = warehouse(spark)
+    store, scratch = warehouse(spark), Scratch(spark)
     raw = raw_feed(spark, folder, spread_small=False)
-    store.write(type_and_number(raw, scan_width(raw)), "typed_sales")
+    store.write(type_and_number(raw, scan_width(raw), scratch), "typed_sales")
+    scratch.drop_all()
     return store.read("typed_sales")
 
 
@@ -98,10 +100,10 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _write_star_table(spark, star_build.fact_sales(typed, stores, dates), "fact_sales")
 
 
-def _stage_report(store: VersionedStore, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+def stage_report(store: VersionedStore, name: str, df: DataFrame) -> tuple[str, DataFrame]:
     """Write report ``name`` and check what was written; its folder, and its rows parsed back."""
     path = stage_served(store, df, name)
-    back = parse_served(store.open(path), served_schema(df.schema))
+    back = parse_served(store.open(path, fmt="text"), served_schema(df.schema))
     if name in reports.REQUIRED_COLUMNS:
         reports.check_required(back, reports.REQUIRED_COLUMNS[name], name)
     return path, back
@@ -110,7 +112,7 @@ def _stage_report(store: VersionedStore, name: str, df: DataFrame) -> tuple[str,
 def _serve(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish report ``name`` to the serving store and return it parsed back."""
     store = serving_store(spark)
-    path, back = _stage_report(store, name, df)
+    path, back = stage_report(store, name, df)
     store.publish({name: path})
     return back
 
@@ -160,7 +162,7 @@ def report_serving_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All six reports published as JSON lines; returns (table_name, row_json) as served."""
     star = dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES)))
     store = serving_store(spark)
-    paths = {name: _stage_report(store, name, df)[0] for name, df in reports.build_reports(star).items()}
+    paths = {name: stage_report(store, name, df)[0] for name, df in reports.build_reports(star).items()}
     store.publish(paths)
     out = None
     for name, path in paths.items():
@@ -169,7 +171,7 @@ def report_serving_rows(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         c = df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -181,7 +183,7 @@ def _counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every star table, null keys included."""
-    return _counts(dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES))))
+    return row_counts(dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES))))
 
 
 def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +192,12 @@ def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_row_counts(star)
 
 
+def report_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """The head of each of the six reports, for a look at a fresh load."""
+    star = dict(zip(schema.STAR_TABLES, star_tables(spark, folder, *schema.STAR_TABLES)))
+    return reports.report_previews(star)
+
+
 def fact_revenue_total(spark: SparkSession, folder: str) -> DataFrame:
     """Number of sales, priced sales and exact total revenue of the fact."""
     (fact,) = star_tables(spark, folder, "fact_sales")
@@ -200,7 +208,7 @@ def fact_revenue_total(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent write-and-read-back steps as concurrent Spark jobs.
 
     Each step is its own job; running them from a few driver threads lets the
@@ -226,16 +234,18 @@ def run_etl(spark: SparkSession, raw: DataFrame, num_partitions: int | None = No
         paths[name] = store.stage(df, name)
         return store.open(paths[name])
 
-    typed = persist("typed_sales", type_and_number(raw, num_partitions))
+    scratch = Scratch(spark)
+    typed = persist("typed_sales", type_and_number(raw, num_partitions, scratch))
+    scratch.drop_all()
     star = star_build.build_star(typed)
     # Dimensions first: the product and fact lookups then read the written tables.
     first = ["dim_supplier", "dim_store", "dim_date", "dim_customer", "dim_seller"]
-    written = _concurrently({n: partial(persist, n, star[n]) for n in first})
+    written = concurrently({n: partial(persist, n, star[n]) for n in first})
     star["dim_product"] = star_build.dim_product(typed, written["dim_supplier"])
     star["fact_sales"] = star_build.fact_sales(typed, written["dim_store"], written["dim_date"])
-    written |= _concurrently({n: partial(persist, n, star[n]) for n in ["dim_product", "fact_sales"]})
-    staged = _concurrently(
-        {n: lambda n=n: _stage_report(served, n, reports.build_report(n, written)) for n in reports.REPORT_BUILDERS}
+    written |= concurrently({n: partial(persist, n, star[n]) for n in ["dim_product", "fact_sales"]})
+    staged = concurrently(
+        {n: lambda n=n: stage_report(served, n, reports.build_report(n, written)) for n in reports.REPORT_BUILDERS}
     )
     store.publish(paths)
     served.publish({name: path for name, (path, _) in staged.items()})
@@ -256,7 +266,7 @@ def etl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole load over the folder's raw feed; row count of every written table."""
     raw = raw_feed(spark, folder, spread_small=False)
     written = run_etl(spark, raw, scan_width(raw))
-    return _counts({name: written[name] for name in ETL_TABLES})
+    return row_counts({name: written[name] for name in ETL_TABLES})
 
 
 STAR_KEYS = {

@@ -43,6 +43,13 @@ def current_table(spark: SparkSession, store: VersionedStore, folder: str, name:
     return store.read(name)
 
 
+def seed_star(store: VersionedStore, folder: str, names: list[str]) -> None:
+    """Let the scope adopt those of the folder's tables that it lacks, all at once and uncopied."""
+    missing = {name: table_path(folder, name) for name in names if not store.exists(name)}
+    if missing:
+        store.publish(missing)
+
+
 def first_lines(raw: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Typed first line (in line order) per distinct value of the typed ``keys``."""
     keyed = raw.select("*", *[c.alias(k) for k, c in keys.items()])
@@ -50,7 +57,7 @@ def first_lines(raw: DataFrame, keys: dict[str, Column]) -> DataFrame:
     return type_lines(first.drop(*keys))
 
 
-def _append_ids(existing: DataFrame, new: DataFrame, id_col: str, order: list[Column]) -> DataFrame:
+def append_ids(existing: DataFrame, new: DataFrame, id_col: str, order: list[Column]) -> DataFrame:
     """``new`` rows numbered max(existing id) + 1, + 2, ... in ``order``."""
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__base")).withColumn("__one", F.lit(1))
     numbered = number_rows(new, order, "__pos")
@@ -88,7 +95,7 @@ def merge_natural_key(
         part = firsts[c].eqNullSafe(known[c])
         cond = part if cond is None else cond & part
     new = firsts.join(known, cond, "left_anti")
-    return _append_ids(existing, new, id_col, [F.col(c).asc_nulls_first() for c in key])
+    return append_ids(existing, new, id_col, [F.col(c).asc_nulls_first() for c in key])
 
 
 def _merge_job(spark: SparkSession, folder: str, name: str, build, store: VersionedStore | None) -> DataFrame:
@@ -167,19 +174,17 @@ FACT_SOURCES = [
 ]
 
 
-def new_fact_rows(
-    existing: DataFrame, raw: DataFrame, stores: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """Fact rows for lines of files the fact does not hold yet, with sale ids after the largest."""
-    loaded = existing.select(schema.SOURCE_FILE).distinct()
-    new_lines = raw.join(loaded, schema.SOURCE_FILE, "left_anti")
+def fact_rows(typed: DataFrame, existing: DataFrame, stores: DataFrame, dates: DataFrame) -> DataFrame:
+    """Fact rows of typed, numbered lines, with sale ids after the largest of ``existing``.
+
+    Of dimension rows with equal keys the smallest id counts; a line with a null part finds none.
+    """
     top = existing.agg(F.coalesce(F.max("sale_id"), F.lit(0)).alias("__base")).withColumn("__one", F.lit(1))
-    typed = number_typed_lines(new_lines, scan_width(raw), FACT_SOURCES).withColumnRenamed(schema.ROW_NUMBER, "__pos")
     with_ids = typed.withColumn("__one", F.lit(1)).join(F.broadcast(top), "__one").withColumn(
-        "sale_id", F.col("__base") + F.col("__pos")
+        "sale_id", F.col("__base") + F.col(schema.ROW_NUMBER)
     )
-    looked_up = natural_key_lookup(with_ids, stores, schema.STORE_KEY, "store_id").join(
-        dates.select("sale_date", "date_id"), "sale_date", "left"
+    looked_up = natural_key_lookup(
+        natural_key_lookup(with_ids, stores, schema.STORE_KEY, "store_id"), dates, ["sale_date"], "date_id"
     )
     return looked_up.select(
         "sale_id", "date_id",
@@ -190,6 +195,19 @@ def new_fact_rows(
     )
 
 
+def new_fact_rows(
+    existing: DataFrame, raw: DataFrame, stores: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """Fact rows for lines of files the fact does not hold yet, with sale ids after the largest."""
+    new_lines = unloaded_lines(existing, raw)
+    return fact_rows(number_typed_lines(new_lines, scan_width(raw), FACT_SOURCES), existing, stores, dates)
+
+
+def unloaded_lines(fact: DataFrame, raw: DataFrame) -> DataFrame:
+    """Raw lines of files that ``fact`` holds no row of."""
+    return raw.join(fact.select(schema.SOURCE_FILE).distinct(), schema.SOURCE_FILE, "left_anti")
+
+
 def fact_sales_append(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
     """The fact with lines of not-yet-loaded files appended once; a rerun appends nothing."""
     store = store or fresh_store(spark)

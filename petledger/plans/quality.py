@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petledger import schema
-from petledger.functions.casts import is_blank, typed_column
+from petledger.functions.casts import is_blank, typed_column, utc_date
 from petledger.functions.text import normal_form
 from petledger.operators.first_row import first_per_key
 from petledger.plans import star_build
@@ -26,6 +26,7 @@ from petledger.plans.typing import (
     number_typed_lines,
     rejected_cells,
 )
+from petledger.session import Scratch
 from petledger.sources.raw import scan_width
 from petledger.sources.star import read_table
 from petledger.sources.store import warehouse
@@ -38,9 +39,11 @@ def _numbered_typed(raw: DataFrame, columns: list[str]) -> DataFrame:
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank raw cell whose conversion fails, written to the quarantine table."""
     raw = raw_feed(spark, folder, spread_small=False)
-    rejects = rejected_cells(number_lines(raw, scan_width(raw)))
-    store = warehouse(spark)
+    store, scratch = warehouse(spark), Scratch(spark)
+    converted = [F.col(c) for c in (*CONVERTED_COLUMNS, schema.SOURCE_FILE)]
+    rejects = rejected_cells(number_lines(raw, scan_width(raw), converted, scratch))
     store.write(rejects, "load_rejects")
+    scratch.drop_all()
     return store.read("load_rejects")
 
 
@@ -265,11 +268,15 @@ def sales_after_expiry(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Columns that fact rows and their store and date ids are made from.
+RECONCILED_COLUMNS = [
+    "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity", "sale_total_price", *schema.STORE_ATTRS,
+]
+
+
 def raw_to_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines and revenue against the fact built from them: none lost, revenue kept."""
-    store = warehouse(spark)
-    store.write(_numbered_typed(raw_feed(spark, folder, spread_small=False), schema.EXPORT_COLUMNS), "typed_sales")
-    typed = store.read("typed_sales")
+    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False), RECONCILED_COLUMNS)
     fact = star_build.fact_sales(typed, star_build.dim_store(typed), star_build.dim_date(typed))
     raw_side = typed.agg(
         F.count(F.lit(1)).alias("raw_lines"),
@@ -289,18 +296,13 @@ def raw_to_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def late_lines(typed: DataFrame, days: int = 30) -> DataFrame:
-    """Typed lines whose sale date lies more than ``days`` days before their file landed (UTC)."""
+def late_lines(typed: DataFrame, days: int = 30, columns: Iterable[str] = ("sale_date",)) -> DataFrame:
+    """``columns`` of typed lines whose sale date lies more than ``days`` days before their file landed (UTC)."""
     landed = utc_date(F.col(schema.FILE_MODIFIED_AT))
     lag = F.datediff(landed, F.col("sale_date"))
     cols = [c for c in [schema.ROW_NUMBER, schema.SOURCE_FILE] if c in typed.columns]
     return typed.filter(F.col("sale_date").isNotNull() & (lag > days)).select(
-        *cols, "sale_date", schema.FILE_MODIFIED_AT, lag.alias("days_late")
+        *cols, *columns, schema.FILE_MODIFIED_AT, lag.alias("days_late")
     )
 
 

@@ -12,7 +12,7 @@ are that exact sum divided by the count of non-null prices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petledger import schema
@@ -341,9 +341,43 @@ def check_required(df: DataFrame, columns: list[str], table: str) -> None:
 REQUIRED_COLUMNS = {"report_time_sales": schema.TIME_REPORT_REQUIRED}
 
 
-def report_preview(report: DataFrame, metric: str, n: int = 10) -> DataFrame:
-    """The first ``n`` ranked rows of one metric block of a stacked report."""
-    return report.filter(F.col("metric") == metric).orderBy(F.col(RANK).asc_nulls_last()).limit(n)
+#: Metric blocks, id column and revenue column that a preview of each ranked report shows.
+PREVIEWS = {
+    "report_product_sales": (["top_10_products"], "product_id", "total_revenue"),
+    "report_customer_sales": (["top_10_customers"], "customer_id", "total_spent"),
+    "report_store_sales": (["top_5_stores"], "store_id", "total_revenue"),
+    "report_supplier_sales": (["top_5_suppliers"], "supplier_id", "total_revenue"),
+    "report_product_quality": (["highest_rating", "lowest_rating", "most_reviews"], "product_id", "total_revenue"),
+}
+PREVIEW_ROWS = 30
+PREVIEW_MONTHS = 12
+
+
+def report_preview(report: DataFrame, metrics: str | list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of one or more metric blocks of a stacked report, by metric, then rank."""
+    wanted = [metrics] if isinstance(metrics, str) else metrics
+    return report.filter(F.col("metric").isin(wanted)).orderBy("metric", F.col(RANK).asc_nulls_last()).limit(n)
+
+
+def report_previews(star: dict[str, DataFrame]) -> DataFrame:
+    """The ranked blocks of five reports and the first 12 months of the time report, in one table."""
+    months = build_report("report_time_sales", star).orderBy("sale_year", "sale_month").limit(PREVIEW_MONTHS)
+    nothing = F.lit(None)
+    shown = {"report_time_sales": (months, ["sale_year", "sale_month"], nothing, nothing, nothing, F.col("period"), F.col("total_revenue"))}
+    for name, (metrics, entity, revenue) in PREVIEWS.items():
+        rows = report_preview(build_report(name, star), metrics, PREVIEW_ROWS)
+        shown[name] = (rows, ["metric", RANK], F.col("metric"), F.col(RANK), F.col(entity), nothing, F.col(revenue))
+    out = None
+    for name, (rows, order, metric, rank, entity, period, revenue) in shown.items():
+        part = rows.select(
+            F.lit(name).alias("report_name"),
+            # At most PREVIEW_ROWS rows are left to number.
+            F.row_number().over(Window.orderBy(*order)).alias("position"),
+            metric.cast("string").alias("metric"), rank.cast("int").alias(RANK), entity.cast("bigint").alias("entity_id"),
+            period.cast("string").alias("period"), revenue.alias("revenue"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def report_row_counts(star: dict[str, DataFrame]) -> DataFrame:

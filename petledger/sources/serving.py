@@ -52,7 +52,7 @@ def write_served(store: VersionedStore, df: DataFrame, name: str) -> None:
 
 def stage_served(store: VersionedStore, df: DataFrame, name: str) -> str:
     """Encode and write ``df`` without publishing it; returns its folder."""
-    return store.stage(json_rows(df).withColumnRenamed("row_json", "value"), name)
+    return store.stage(json_rows(df).withColumnRenamed("row_json", "value"), name, fmt="text")
 
 
 def read_served(store: VersionedStore, name: str, schema: T.StructType) -> DataFrame:

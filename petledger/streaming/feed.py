@@ -62,6 +62,12 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, once: bool
     return writer.start()
 
 
+#: What a late line is reported with, beside its file and landing time.
+LATE_COLUMNS = [
+    "id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity", "sale_total_price",
+]
+
+
 def start_late_lines(
     stream: DataFrame, table_path: str, checkpoint: str, days: int = 30, once: bool = True
 ) -> StreamingQuery:
@@ -72,7 +78,7 @@ def start_late_lines(
     a line number.
     """
     writer = (
-        late_lines(typed_stream(stream), days).writeStream.format("parquet").outputMode("append")
+        late_lines(typed_stream(stream), days, LATE_COLUMNS).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", table_path)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -139,6 +145,13 @@ def streaming_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table).select(*cols)
 
 
+def streaming_late_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the folder's raw feed that landed over 30 days after their sale, once the stream has caught up."""
+    table = scratch_path(spark, "late-stream")
+    start_late_lines(feed_stream(spark, _feed_glob(folder)), table, scratch_path(spark, "late-ckpt")).awaitTermination()
+    return spark.read.parquet(table)
+
+
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly totals over the folder's raw feed, once the stream has caught up."""
     store = warehouse(spark).scoped(f"stream-{uuid.uuid4().hex}")

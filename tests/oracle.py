@@ -37,6 +37,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("t", v)
+    if isinstance(v, (list, tuple)):
+        return ("l", [_norm(x) for x in v])
+    if isinstance(v, dict):
+        return ("l", [_norm(x) for x in v.values()])
     return ("s", v)
 
 
