@@ -1,13 +1,13 @@
 """Restartable batch load of export files in arrival order, each file exactly once.
 
-Files are taken in ``file_modified_at`` order, a fixed number per batch. A load
-reads its batches in one pass, writes their typed lines and rejected cells to
-fresh folders, then commits by appending one manifest part that names those
-folders and the files. The manifest is the only thing readers trust: the typed table
-is the union of the folders it lists. A stop before the commit leaves
-unlisted folders that nothing reads, and the restarted load redoes them;
-a stop after it skips those files. Running the load again over loaded files
-adds nothing.
+Files are taken in ``file_modified_at`` order, a fixed number per batch. A few
+batches are read together, so that the cluster has enough to do, and committed
+together: their typed lines and rejected cells go to fresh folders, then one
+manifest part names those folders and the files. The manifest is the only thing
+readers trust: the typed table is the union of the folders it lists. A stop
+before a commit leaves unlisted folders that nothing reads, and the restarted
+load redoes only them; files committed before are skipped. Running the load
+again over loaded files adds nothing.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ MANIFEST = "file_manifest"
 class FileLoader:
     """Loads raw export lines into a typed table and a quarantine, one batch of files at a time."""
 
-    def __init__(self, store: VersionedStore, files_per_batch: int = 4):
+    def __init__(self, store: VersionedStore, files_per_batch: int = 4, batches_per_commit: int = 16):
         self.store = store
         self.spark = store.spark
         self.files_per_batch = files_per_batch
+        self.batches_per_commit = batches_per_commit
 
     def manifest(self) -> DataFrame | None:
         try:
@@ -44,7 +45,9 @@ class FileLoader:
 
     def _pending(self, raw: DataFrame) -> DataFrame:
         """Files not in the manifest, with their batch number in arrival order."""
-        files = raw.groupBy(schema.SOURCE_FILE).agg(F.min(schema.FILE_MODIFIED_AT).alias(schema.FILE_MODIFIED_AT))
+        files = raw.groupBy(schema.SOURCE_FILE).agg(
+            F.min(schema.FILE_MODIFIED_AT).alias(schema.FILE_MODIFIED_AT), F.max(schema.FILE_MODIFIED_AT).alias("__latest")
+        )
         done = self.manifest()
         if done is not None:
             files = files.join(done.select(schema.SOURCE_FILE), schema.SOURCE_FILE, "left_anti")
@@ -60,28 +63,33 @@ class FileLoader:
         )
 
     def load(self, raw: DataFrame, max_batches: int | None = None) -> int:
-        """Load pending files in arrival order, ``max_batches`` batches at most. Returns batches loaded.
-
-        All of them are read in one pass over the feed and committed together.
-        """
+        """Load pending files in arrival order, ``max_batches`` batches at most. Returns batches loaded."""
         pending = self._pending(raw)
         if max_batches is not None:
             pending = pending.filter(F.col("batch") < max_batches)
         last = pending.agg(F.max("batch").alias("b")).first()["b"]
         if last is None:
             return 0
-        lines = raw.join(pending.select(schema.SOURCE_FILE), schema.SOURCE_FILE, "left_semi")
+        for first in range(0, int(last) + 1, self.batches_per_commit):
+            self._commit(raw, pending.filter(F.col("batch").between(first, first + self.batches_per_commit - 1)))
+        return int(last) + 1
+
+    def _commit(self, raw: DataFrame, files: DataFrame) -> None:
+        """Load ``files`` whole and name them in the manifest."""
+        # Files arrive in time order, so the scan skips what landed before or after these.
+        begin, end = files.agg(F.min(schema.FILE_MODIFIED_AT), F.max("__latest")).first()
+        landed = raw.filter(F.col(schema.FILE_MODIFIED_AT).between(F.lit(begin), F.lit(end)))
+        lines = landed.join(files.select(schema.SOURCE_FILE), schema.SOURCE_FILE, "left_semi")
         tag = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         typed_path = f"{self.store.root}/typed_lines/part={tag}"
         rejects_path = f"{self.store.root}/quarantine/part={tag}"
         type_lines(lines, keep=(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT)).write.parquet(typed_path)
         rejected_cells(lines).write.parquet(rejects_path)
-        entry = pending.select(
+        entry = files.select(
             schema.SOURCE_FILE, schema.FILE_MODIFIED_AT,
             F.lit(typed_path).alias("typed_path"), F.lit(rejects_path).alias("rejects_path"),
         )
         self.store.append(entry, MANIFEST)
-        return int(last) + 1
 
     def _parts(self, column: str) -> list[str]:
         done = self.manifest()

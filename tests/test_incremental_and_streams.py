@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -35,6 +36,26 @@ def test_loader_restart_loads_each_file_once(spark, scratch_dir):
     assert again.typed_table().count() == raw.count()
 
 
+def test_a_load_stopped_halfway_keeps_its_finished_batches(spark, scratch_dir, monkeypatch):
+    raw = raw_feed(spark, data_dir("sf0.01"))
+    files = raw.select(schema.SOURCE_FILE).distinct().count()
+    store = VersionedStore(spark, scratch_dir)
+    append = store.append
+
+    def stop_at_second(df, name):
+        if store.exists(name):
+            raise OSError("made up for the test")
+        return append(df, name)
+
+    monkeypatch.setattr(store, "append", stop_at_second)
+    with pytest.raises(OSError):
+        FileLoader(store, files_per_batch=1, batches_per_commit=2).load(raw)
+    again = FileLoader(VersionedStore(spark, scratch_dir), files_per_batch=1, batches_per_commit=2)
+    assert again.manifest().count() == 2
+    assert again.load(raw) == files - 2
+    assert all(r.lines == r.typed_lines for r in again.summary(raw).collect())
+
+
 def test_ingest_stream_restart_equals_one_run(spark, scratch_dir):
     folder = data_dir("sf0.001")
     files = [r[0] for r in spark.read.parquet(f"{folder}/sale_file_rows.parquet")

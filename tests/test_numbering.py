@@ -29,3 +29,17 @@ def test_numbering_matches_global_window(spark):
 def test_numbering_empty_input(spark):
     df = spark.createDataFrame([], "k long")
     assert number_rows(df, [F.col("k")], "n").count() == 0
+
+
+def test_lines_without_ids_are_spread_over_ranges(spark):
+    """A made-up file whose lines lack ids is still cut into several ranges, and numbered as one ordered table."""
+    from petledger import schema
+    from petledger.plans.typing import line_order, line_ranges, number_lines
+
+    row = dict.fromkeys(schema.EXPORT_COLUMNS)
+    rows = [row | {"customer_email": f"{i % 50:02d}{'x' * 12}{i}", "store_name": str(i), "source_file": "f"} for i in range(2000)]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*schema.EXPORT_COLUMNS, "source_file"]))
+    spread = lines.repartitionByRange(8, *line_ranges()).groupBy(F.spark_partition_id()).count()
+    assert spread.count() == 8 and spread.agg(F.max("count")).first()[0] < 500
+    expected = lines.select("store_name", F.row_number().over(Window.orderBy(*line_order())).alias("n"))
+    assert number_lines(lines).select("store_name", F.col(schema.ROW_NUMBER).cast("int")).exceptAll(expected).isEmpty()

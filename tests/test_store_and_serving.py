@@ -25,6 +25,24 @@ def test_versions_replace_and_append(spark, scratch_dir):
     assert [r.x for r in store.read("t").collect()] == [5]
 
 
+def test_tables_change_together_and_old_parts_are_named(spark, scratch_dir):
+    rows = lambda *x: spark.createDataFrame([(i,) for i in x], "x int")
+    store = VersionedStore(spark, scratch_dir)
+    for i in range(20):
+        store.write(rows(i), "busy")
+    store.write(rows(1), "a")
+    store.write(rows(2), "b")
+    first = store.current_paths("a") + store.current_paths("b")
+    text = store.stage(spark.createDataFrame([("line",)], "value string"), "t", fmt="text")
+    store.publish({"b": store.stage(rows(3), "b"), "t": text}, {"a": store.stage(rows(4), "a")}, {"t": "text"})
+    reader = VersionedStore(spark, scratch_dir)
+    assert [sorted(r[0] for r in reader.read(n).collect()) for n in ("a", "b", "t", "busy")] == [[1, 4], [3], ["line"], [19]]
+    store.publish({"a": [reader.current_paths("a")[1]]})
+    assert [r.x for r in VersionedStore(spark, scratch_dir).read("a").collect()] == [4]
+    old = {r["path"] for r in reader.superseded().filter("name <> 'busy'").collect()}
+    assert old == set(first)
+
+
 def test_missing_table(spark, scratch_dir):
     store = VersionedStore(spark, scratch_dir)
     try:
