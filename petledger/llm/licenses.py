@@ -2,9 +2,11 @@
 
 Templates are winnowed: of every few neighbouring word shingles the one with the
 smallest hash stays, and an inverted index leads from those hashes to template
-and place. Shingles of a document that stand in the index name candidates, each
-with the place where the template would begin. A banded alignment of template
-and document words then measures how much of the template is there, and where. Many
+and place. Shingles of a document that stand in the index are joined to pieces
+that run along with the template, and pieces to chains: words may be inserted
+between two pieces, such as page headers or a comment, or be missing there.
+Banded alignments of what lies between and around the pieces then measure how
+much of the template is there, and where. Many
 licenses differ in a word or a number: of templates that match one place, the one
 with the most words there, less those that are missing, is reported.
 
@@ -28,7 +30,11 @@ from petledger.llm.text_arrays import ALPHANUMERIC, as_bytes, shingle_keys, text
 
 SHINGLE = 5
 WINDOW = 4
+#: Words by which a text may drift before its first and after its last piece, and most words inserted between two pieces.
 BAND = 12
+INSERTED = 2000
+#: Pieces before one that it may follow in a chain.
+LOOK_BACK = 64
 LEAST_COVERAGE = 0.8
 
 #: Notices and full license texts by SPDX identifier.
@@ -97,6 +103,70 @@ class Match(NamedTuple):
     last: int
 
 
+class Piece(NamedTuple):
+    """Template words from ``place`` to ``until`` stand in the document ``shift`` words further, by so many ``hits``."""
+
+    place: int
+    until: int
+    shift: int
+    hits: int
+
+
+def join_hits(place: np.ndarray, at: np.ndarray) -> list[Piece]:
+    """Pieces from the places of shingles in a template and in a document, in order of the document."""
+    shift = at - place
+    order = np.lexsort((place, shift))
+    place, shift = place[order], shift[order]
+    new = np.ones(len(place), dtype=bool)
+    new[1:] = (shift[1:] != shift[:-1]) | (np.diff(place) > 2 * (SHINGLE + WINDOW))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(place)) - 1
+    found = zip(place[first].tolist(), (place[last] + SHINGLE).tolist(), shift[first].tolist(), (last - first + 1).tolist())
+    return sorted((Piece(*x) for x in found), key=lambda x: (x.place + x.shift, x.place))
+
+
+def chains(pieces: list[Piece]) -> Iterator[list[Piece]]:
+    """Pieces that follow each other in template and document, those with most hits first; each piece is in one chain."""
+    score, before = [], []
+    for i, x in enumerate(pieces):
+        best, back = x.hits, -1
+        for j in range(max(0, i - LOOK_BACK), i):
+            y = pieces[j]
+            gap = x.place + x.shift - y.until - y.shift
+            if y.until < x.place + SHINGLE and -SHINGLE < gap <= INSERTED and score[j] + x.hits - 1 > best:
+                best, back = score[j] + x.hits - 1, j
+        score.append(best)
+        before.append(back)
+    used = [False] * len(pieces)
+    for i in sorted(range(len(pieces)), key=lambda i: -score[i]):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(pieces[i])
+            i = before[i]
+        if chain:
+            yield chain[::-1]
+
+
+def measure(own: np.ndarray, words: np.ndarray, chain: list[Piece]) -> tuple[int, int, int]:
+    """How many template words stand in the document in order along ``chain``; and their first and last place."""
+    begin = chain[0].place + chain[0].shift
+    low = max(0, begin - chain[0].place - BAND)
+    head, tail = own[: chain[0].place], own[chain[-1].until :]
+    count, first, _ = align(head, words[low:begin], begin - low - len(head), BAND)
+    first, last = low + first if count else begin, begin
+    known, at = chain[0].place, begin
+    for piece in chain:
+        place = max(piece.place, known, at - piece.shift)
+        between, inserted = own[known:place], words[at : place + piece.shift]
+        if len(between) and len(inserted):
+            count += align(between, inserted, 0, max(len(between), len(inserted)))[0]
+        known, at = max(piece.until, place), max(piece.until, place) + piece.shift
+        count, last = count + int((own[place:known] == words[place + piece.shift : at]).sum()), at - 1
+    more, _, end = align(tail, words[at : at + len(tail) + BAND], 0, BAND)
+    return count + more, first, at + end if more else last
+
+
 def _same_place(a: Match, b: Match) -> bool:
     """Whether two matches share more than half of the shorter one."""
     return 2 * (min(a.last, b.last) - max(a.first, b.first) + 1) > min(a.last - a.first, b.last - b.first) + 1
@@ -109,30 +179,23 @@ def _in_common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.minimum(of_a[x], of_b[y]).sum())
 
 
-def best_matches(index: TemplateIndex, words: np.ndarray, candidates: list[tuple[int, int]], least: float) -> list[Match]:
-    """The best match of each place in one document, from sorted candidates (template, place where it would begin)."""
+def best_matches(index: TemplateIndex, words: np.ndarray, hits: np.ndarray, least: float) -> list[Match]:
+    """The best match of each place in one document, from rows (template, place in it, place in the document) sorted by template."""
     score = lambda m: 2 * m.count - len(index.words[m.template])
-    whole = []
-    for template, shift in candidates:
-        size = len(index.words[template])
-        if shift >= 0 and np.array_equal(words[shift : shift + size], index.words[template]):
-            whole.append(Match(template, size, shift, shift + size - 1))
-    found, previous = list(whole), None
-    for template, shift in candidates:
+    possible, found = [], []
+    for some in np.split(hits, np.flatnonzero(np.diff(hits[:, 0])) + 1):
+        template = int(some[0, 0])
         own = index.words[template]
-        band = min(BAND, len(own) // 2)
-        if previous and previous[0] == template and shift - previous[1] <= band:
-            continue
-        near = words[max(0, shift - band) : shift + len(own) + band]
-        if len(near) < least * len(own):
-            continue
-        present = _in_common(own, near)
-        most = Match(template, present, shift, shift + len(own) - 1)
-        if present < least * len(own) or any(score(m) >= score(most) and _same_place(m, most) for m in found):
+        for chain in chains(join_hits(some[:, 1], some[:, 2])):
+            begin, end = chain[0].shift, chain[-1].shift + len(own)
+            present = _in_common(own, words[max(0, begin - BAND) : end + BAND])
+            if present >= least * len(own):
+                possible.append((Match(template, present, max(0, begin), min(len(words), end) - 1), chain))
+    for most, chain in sorted(possible, key=lambda x: (-score(x[0]), x[0].template, x[0].first)):
+        if any(score(m) >= score(most) and _same_place(m, most) for m in found):
             continue
-        previous = (template, shift)
-        match = Match(template, *align(own, words, shift, band))
-        if match.count >= least * len(own):
+        match = Match(most.template, *measure(index.words[most.template], words, chain))
+        if match.count >= least * len(index.words[most.template]):
             found.append(match)
     kept: list[Match] = []
     for match in sorted(found, key=lambda m: (-score(m), m.template, m.first)):
@@ -152,11 +215,11 @@ def matches(index: TemplateIndex, data: np.ndarray, begins: np.ndarray, least: f
     at = np.repeat(hit, n)
     bounds = np.searchsorted(words.begin, begins)
     text = np.searchsorted(begins, words.begin[at], "right") - 1
-    found = np.unique(np.stack([text, index.template[entry], at - index.place[entry] - bounds[text]], axis=1), axis=0)
+    found = np.unique(np.stack([text, index.template[entry], index.place[entry], at - bounds[text]], axis=1), axis=0)
     for some in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1) if len(found) else ():
         row = int(some[0, 0])
         own = slice(bounds[row], bounds[row + 1])
-        for m in best_matches(index, words.key[own], [(int(t), int(s)) for _, t, s in some], least):
+        for m in best_matches(index, words.key[own], some[:, 1:], least):
             yield row, m.template, m.count, int(words.begin[own][m.first] - begins[row]), int(words.end[own][m.last] - begins[row])
 
 
@@ -167,7 +230,8 @@ def license_matches(
 
     ``coverage`` is the share of the template's words that stand there in order,
     at least ``least_coverage``. Offsets count characters from 0, end exclusive.
-    A template that occurs twice is reported twice. Null and empty texts match
+    A template that occurs twice is reported twice; words inserted into one, up to
+    :data:`INSERTED` in a row, belong to its span. Null and empty texts match
     nothing; rows that repeat an id are each reported. Columns other than id and
     text are not read.
     """

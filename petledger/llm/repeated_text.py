@@ -1,11 +1,16 @@
 """Passages that repeat across documents, found by hashing their lines and the clauses in them.
 
-A text is cut into units that end with a line, a sentence or a clause, so that a
-passage set into the middle of a line is found too, but for its first few words.
-Units are normalised (small letters, single spaces) and hashed, and digests are
-grouped over the whole corpus. The earliest occurrence by document id and place
-stays; later ones are repeats. Neighbouring repeats are joined to spans, and
-spans of few words are left alone: short phrases recur in any language.
+A text is cut into units: lines, and in them clauses. Long clauses are cut further
+before words that the text itself picks, the smallest hashes among their
+neighbours, so that a passage is cut alike wherever it stands, even in the middle
+of a line or in a script without spaces. Small letters and single spaces make
+units equal that only differ in form.
+
+A single unit says little: short phrases recur in any language, and many of them
+may stand together by chance. So each unit is hashed with its neighbours, as many
+as a passage needs at least, and these digests are grouped over the whole corpus. The earliest occurrence by document id and place stays. Later ones are
+repeats, and overlapping repeats are joined to spans: every word of a span
+belongs to a passage that stands as a whole at an earlier place.
 """
 
 from __future__ import annotations
@@ -17,95 +22,137 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petledger.llm.text_arrays import NOT_SPACE, as_bytes, text_slices, words_of
+from petledger.llm.text_arrays import NOT_SPACE, as_bytes, run_keys, text_slices, words_of
 from petledger.session import Scratch
 
 LEAST_WORDS = 20
+#: Clauses of more words are cut, at least once in so many words.
+LONG_CLAUSE = 16
 
 _ENDS_UNIT = np.zeros(256, dtype=bool)
 _ENDS_UNIT[[ord(c) for c in ".!?,;:"]] = True
-_MIX = np.uint64(0x9FB21C651E98DF25)
 
 
-def text_units(data: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
-    """Text number, place in it, span in characters, words and digest of every unit."""
-    words = words_of(data, begins, NOT_SPACE)
+def _script_edges(data: np.ndarray) -> np.ndarray:
+    """Begin and end of every character of scripts that are written without spaces; each counts as a word."""
+    lead = np.flatnonzero(((data >= 0xE3) & (data <= 0xE9)) | (data == 0xEF))
+    return np.concatenate([lead, lead + 3])
+
+
+def picked_words(key: np.ndarray, width: int) -> np.ndarray:
+    """Which words have the smallest key of some ``width`` neighbours, a power of two: one in any ``width`` at least."""
+    most = np.full(width - 1, np.iinfo(np.uint64).max)
+    least, step = np.concatenate([most, key, most]), 1
+    while step < width:
+        least, step = np.minimum(least[:-step], least[step:]), 2 * step
+    high, step = least, 1
+    while step < width:
+        high, step = np.maximum(high[:-step], high[step:]), 2 * step
+    return high == key
+
+
+def passages_of(data: np.ndarray, begins: np.ndarray, least_words: int) -> dict[str, np.ndarray]:
+    """Text number, first word, words, span in characters and digest of the texts' passages.
+
+    From each unit one passage reaches on, and to each unit one reaches back, as
+    many whole units as it takes to have ``least_words``.
+    """
+    edges = np.unique(np.concatenate([begins, _script_edges(data)]))
+    words = words_of(data, edges[edges < len(data)], NOT_SPACE)
     if not len(words.key):
-        return {name: np.zeros(0, np.int64) for name in ("text", "unit", "begin", "end", "n_words", "digest")}
+        return {name: np.zeros(0, np.int64) for name in ("text", "word", "n_words", "begin", "end", "digest")}
     text = np.searchsorted(begins, words.begin, "right") - 1
     lines = np.cumsum(data == 10, dtype=np.int32)
     new = np.ones(len(text), dtype=bool)
     new[1:] = (text[1:] != text[:-1]) | _ENDS_UNIT[data[words.end[:-1] - 1]] | (lines[words.begin[1:]] != lines[words.end[:-1] - 1])
-    first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(text)))
-    place = (np.arange(len(text)) - np.repeat(first, count)).astype(np.uint64)
-    mixed = (words.key ^ (place * np.uint64(0xD6E8FEB86659FD93))) * _MIX
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
-    digest = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first)
+    clause = np.flatnonzero(new)
+    size = np.diff(np.append(clause, len(text)))
+    new |= picked_words(words.key, LONG_CLAUSE) & np.repeat(size > LONG_CLAUSE, size)
+    edge = np.append(np.flatnonzero(new), len(text))
+    on = np.searchsorted(edge, np.minimum(edge[:-1] + least_words, len(text)))
+    back = np.searchsorted(edge, np.maximum(edge[1:] - least_words, 0), "right") - 1
+    begin, end = np.append(edge[:-1], edge[back]), np.append(edge[on], edge[1:])
+    fits = (end - begin >= least_words) & (text[begin] == text[end - 1])
+    begin, end = np.divmod(np.unique(begin[fits] * (len(text) + 1) + end[fits]), len(text) + 1)
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    of = text[first]
-    start = np.searchsorted(of, np.arange(len(begins)))
+    of = text[begin]
     return {
         "text": of,
-        "unit": np.arange(len(first)) - start[of],
-        "begin": chars[words.begin[first]] - chars[begins[of]],
-        "end": chars[words.end[np.append(first[1:], len(text)) - 1]] - chars[begins[of]],
-        "n_words": count,
-        "digest": digest.view(np.int64),
+        "word": begin - np.searchsorted(text, of),
+        "n_words": end - begin,
+        "begin": chars[words.begin[begin]] - chars[begins[of]],
+        "end": chars[words.end[end - 1]] - chars[begins[of]],
+        "digest": run_keys(words.key, begin, end).view(np.int64),
     }
 
 
-def hashed_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(row, doc_id, unit, begin, end, n_words, digest) of all units; ``row`` tells apart rows that repeat an id."""
+#: Two numbers below 2**31 share one column: fewer columns are shuffled and written.
+PAIR = 1 << 31
+
+
+def hashed_passages(docs: DataFrame, least_words: int, doc_id: str, text: str) -> DataFrame:
+    """(row, doc_id, words, chars, digest) of all passages; ``row`` tells apart rows that repeat an id.
+
+    ``words`` packs the first word and their number, ``chars`` the begin and the length.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, begins in text_slices(batch.column(2)):
-                found = text_units(data, begins)
-                rows = pa.array(found.pop("text") + low)
-                columns = [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, found.values())]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", *found])
+            for low, _, data, begins in text_slices(batch.column(2)):
+                found = passages_of(data, begins, least_words)
+                rows = pa.array(found["text"] + low)
+                words, chars = found["word"] * PAIR + found["n_words"], found["begin"] * PAIR + found["end"] - found["begin"]
+                columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(words), pa.array(chars), pa.array(found["digest"])]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "words", "chars", "digest"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), as_bytes(text))
-    return rows.mapInArrow(run, f"row long, doc_id {kind}, unit long, begin long, end long, n_words long, digest long")
+    return rows.mapInArrow(run, f"row long, doc_id {kind}, words long, chars long, digest long")
 
 
 def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, begin, end, n_words, n_units, first_doc_id): every span that repeats an earlier one.
-
-    Offsets count characters of the original text from 0, end exclusive.
-    ``first_doc_id`` holds the earliest occurrence of the span's first unit,
-    which may be the same document. Documents rank by id, those without one
-    last; rows that repeat an id are separate documents. Null and empty texts
-    have no units. Columns other than id and text are not read.
+    """(doc_id, begin, end, n_words, first_doc_id): every span of passages that stand at an earlier place too.
+
+    A passage has ``least_words`` or more. Of a repeated one, up to
+    :data:`LONG_CLAUSE` words at either end may be left out, if it begins or ends
+    within a clause. Offsets count characters of the original text from 0, end
+    exclusive. ``first_doc_id`` holds the earliest occurrence of the span's
+    first passage, which may be the same document. Documents rank by id, those
+    without one last; rows that repeat an id are separate documents. Null and
+    empty texts have no passages. Columns other than id and text are not read.
     """
     scratch = Scratch(docs.sparkSession)
-    units = scratch.write(hashed_units(docs, doc_id, text), "text-units")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "unit")
+    passages = scratch.write(hashed_passages(docs, least_words, doc_id, text), "text-passages")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "words")
     firsts = scratch.write(
-        units.groupBy("digest", "n_words").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("first")).filter("n > 1").drop("n"), "first-units"
-    )
-    later = (F.col("row") != F.col("first.row")) | (F.col("unit") != F.col("first.unit"))
+        passages.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("first")).filter("n > 1").select("digest", "first.doc_id", "first.row", "first.words"),
+        "first-passages",
+    ).withColumnsRenamed({"doc_id": "first_doc_id", "row": "first_row", "words": "first_words"})
+    word, count = F.floor(F.col("words") / PAIR), F.col("words") % PAIR
+    # A passage that overlaps its own first occurrence, as in a run of one word, isn't another one.
+    later = (F.col("row") != F.col("first_row")) | (word >= F.floor(F.col("first_words") / PAIR) + count)
+    begin = F.floor(F.col("chars") / PAIR)
     repeats = scratch.write(
-        units.join(firsts, ["digest", "n_words"]).filter(later).select("row", "doc_id", "unit", "begin", "end", "n_words", F.col("first.doc_id").alias("first_doc_id")),
-        "repeated-units",
+        passages.join(firsts, "digest").filter(later).select(
+            "row", "doc_id", word.alias("word"), (word + count).alias("until"), begin.alias("begin"), (begin + F.col("chars") % PAIR).alias("end"), "first_doc_id"
+        ),
+        "repeated-passages",
     )
-    scratch.drop(units, firsts)
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("row").orderBy("unit"))
+    scratch.drop(passages)
+    before = Window.partitionBy("row").orderBy("word", "until")
+    reached = F.max("until").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    begins = repeats.withColumn("new", (F.coalesce(reached, F.lit(0)) <= F.col("word")).cast("int"))
     return (
-        repeats.withColumn("run", run)
-        .groupBy("row", "run")
+        begins.withColumn("span", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("row", "span")
         .agg(
             F.first("doc_id").alias("doc_id"),
             F.min("begin").alias("begin"),
             F.max("end").alias("end"),
-            F.sum("n_words").alias("n_words"),
-            F.count(F.lit(1)).alias("n_units"),
-            F.min_by("first_doc_id", "unit").alias("first_doc_id"),
+            (F.max("until") - F.min("word")).alias("n_words"),
+            F.min_by("first_doc_id", "word").alias("first_doc_id"),
         )
-        .filter(F.col("n_words") >= least_words)
-        .drop("row", "run")
+        .drop("row", "span")
     )
 
 

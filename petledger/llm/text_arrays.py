@@ -112,3 +112,12 @@ def shingle_keys(key: np.ndarray, size: int) -> np.ndarray:
         out = (out ^ key[i : i + len(out)]) * np.uint64(0xD6E8FEB86659FD93)
         out ^= out >> np.uint64(32)
     return out
+
+
+def run_keys(key: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A key for each run of words from ``begin`` to ``end``, exclusive; equal runs of words share it."""
+    power, inverse = _powers(len(key) + 1)
+    total = np.zeros(len(key) + 1, dtype=np.uint64)
+    np.cumsum((key | np.uint64(1)) * power[: len(key)], out=total[1:])
+    out = (total[end] - total[begin]) * inverse[begin]
+    return out ^ (out >> np.uint64(31))

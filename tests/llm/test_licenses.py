@@ -58,3 +58,27 @@ def test_the_best_template_of_each_place_is_reported(spark):
     got = sorted((r["doc_id"], r["license"], r["coverage"], r["end"] - r["begin"]) for r in licenses.license_matches(docs).collect())
     assert [g[:3] for g in got] == [(i, name, 1.0) for i, (_, name) in enumerate(rows)]
     assert all(len(text) - 2 <= g[3] <= len(text) for g, (text, _) in zip(got, rows))
+
+
+def test_full_texts_keep_their_license_when_words_are_inserted(spark):
+    full = {name: max((t for n, t in licenses.TEMPLATES if n == name), key=len) for name in ("BSD-3-Clause", "GPL-2.0", "Apache-2.0", "MIT")}
+    rows = []
+    for name, text in full.items():
+        words = text.split(" ")
+        for n in (1, 13, 50, 500):
+            rows.append((name, " ".join([*words[: len(words) // 2], *(f"other{i}" for i in range(n)), *words[len(words) // 2 :]])))
+        # Made-up page headers every 60 words.
+        rows.append((name, " ".join(w + (" Page 7 of the printed handbook" if i % 60 == 59 else "") for i, w in enumerate(words))))
+        gone = words[: len(words) // 3] + words[len(words) // 3 + 12 :]
+        rows.append((name, " ".join(gone)))
+    docs = spark.createDataFrame([(i, f"Some words. {text} Other words.") for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"], r["begin"], r["end"], r["coverage"]) for r in licenses.license_matches(docs).collect())
+    assert [g[:2] for g in got] == [(i, name) for i, (name, _) in enumerate(rows)]
+    assert all(abs(g[2] - 12) <= 2 and abs(g[3] - 12 - len(text)) <= 3 for g, (_, text) in zip(got, rows))
+    assert all(g[4] > 0.99 for i, g in enumerate(got) if i % 6 < 5)
+
+
+def test_a_text_with_many_copies_of_a_notice(spark):
+    notice = "Released under the MIT License."
+    docs = spark.createDataFrame([(1, f"{notice} Text. " * 3000)], "doc_id long, text string")
+    assert licenses.license_matches(docs).filter("license = 'MIT' and coverage = 1").count() == 3000
