@@ -253,11 +253,17 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Of rows that repeat an id one stays. Rows without an id can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, **options)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
+    scratch = Scratch(docs.sparkSession)
+    groups = scratch.write(near_duplicate_groups(docs, **options).select("doc_id", "component_id").filter("doc_id is not null"), "document-groups")
+    # Both lists are written, so that Spark knows their size: where they are small, texts aren't shuffled.
+    dropped = scratch.write(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = scratch.write(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
     one = Window.partitionBy("doc_id").orderBy("doc_id")
-    kept = docs.join(first, F.col("doc_id") == F.col("__kept"), "left_semi").withColumn("__row", F.row_number().over(one))
-    return kept.filter("__row = 1").drop("__row").unionByName(docs.filter("doc_id is null"))
+    once = kept.join(repeated, "doc_id", "left_semi").withColumn("__row", F.row_number().over(one)).filter("__row = 1")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

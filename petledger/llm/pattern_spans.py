@@ -23,7 +23,7 @@ class Pattern(NamedTuple):
     pattern: str
 
 
-def _matches(text: Column, pattern: str, number: int) -> Column:
+def matches_in(text: Column, pattern: str, number: int) -> Column:
     """Array of (kind, place in the list, characters since the last match, those right before, match) for one pattern."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.split(text, pattern, -1)
@@ -44,7 +44,7 @@ def pattern_spans(docs: DataFrame, patterns: tuple[Pattern, ...], doc_id: str, t
     """
     body = F.coalesce(F.col(text), F.lit(""))
     nothing = F.array().cast("array<struct<kind: int, nth: int, gap: int, before: string, match: string>>")
-    found = F.concat(*[F.coalesce(_matches(body, p.pattern, i), nothing) for i, p in enumerate(patterns)])
+    found = F.concat(*[F.coalesce(matches_in(body, p.pattern, i), nothing) for i, p in enumerate(patterns)])
     rows = scratch.write(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), found.alias("found")), "pattern-matches")
     length = F.length("match")
     end = F.sum(F.col("gap") + length).over(Window.partitionBy("row", "kind").orderBy("nth"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petledger.llm.text_arrays import LOWER, Words, as_bytes, shingle_keys, text_slices, words_of
-from petledger.session import Scratch
+from petledger.session import Scratch, shuffle_partitions
 
 LONGEST = 4
 OVERLAP = LONGEST - 1
@@ -268,8 +268,13 @@ def collocations(
     alone = best.join(inner, ["lang", "phrase"], "left").filter(
         F.expr(f"longer is null or cast(longer as decimal(20,0)) * 100 < cast(a as decimal(20,0)) * {covered}")
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    first = alone.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+    # A language's phrases are ranked in parts first, so that no task sorts all of them.
+    order = [F.desc("best.score"), F.desc("a"), "phrase"]
+    parts = shuffle_partitions(docs.sparkSession)
+    alone = alone.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    for group in (["lang", "part"], ["lang"]):
+        alone = alone.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= most)
+    first = alone
     totals = counts.filter("size = 0").select("lang", F.col("times").alias("n"))
     return first.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score"

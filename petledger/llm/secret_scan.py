@@ -9,9 +9,7 @@ Besides the plain kinds, long mixed tokens of unknown format are candidates.
 They are too many to report on looks alone, so only those that stay with their
 owner become spans.
 
-Everything here is DataFrame expressions. Spark has no function for match
-offsets, so a text is also split at the matches: the lengths of pieces and
-matches before it add up to a match's place.
+Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petledger.llm.pattern_spans import blank_spans
+from petledger.llm.pattern_spans import Pattern, blank_spans, pattern_spans
 from petledger.session import Scratch
 
 
@@ -40,52 +38,44 @@ KINDS = (
     Kind("access", "AKIA[A-Z0-9]{14,}", 0, 18),
     Kind("hex", "[0-9a-f]{16,}", 0, 16),
 )
-#: Tokens with a digit and a letter beyond f, which no plain kind describes.
-TOKEN = Kind("token", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9a-f+/_-]{0,40}[A-Zg-z])[A-Za-z0-9+/_-]{20,}", 0, 20)
+#: Tokens that no plain kind describes; they count if they have a digit and a letter beyond f.
+TOKEN = Kind("token", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
 
+#: Least entropy of a live secret, and words that examples are made of.
+LIVE_BITS = 2.5
+EXAMPLE = r"(?i)example|sample|dummy|placeholder|change.?me|your.?(key|token|secret|pass)|(.)\2{5}|12345678|abcdefgh"
 WIDE_OWNERS = 3
 PLACEHOLDER = "[SECRET]"
 
 
-def _matches(text: Column, kind: Kind, number: int) -> Column:
-    """Array of (kind, place in the list, characters since the last match, match) for one pattern."""
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pieces = F.split(text, kind.pattern, -1)
-    each = F.transform(
-        F.arrays_zip(found.alias("match"), F.slice(pieces, 1, F.size(found)).alias("piece")),
-        lambda x, i: F.struct(
-            F.lit(number).alias("kind"), i.alias("nth"), F.length(x["piece"]).alias("gap"), x["match"].alias("match")
-        ),
-    )
-    return F.when(F.regexp_like(text, F.lit(kind.pattern)), each)
+def looks_live(value: Column) -> Column:
+    """Whether a secret looks drawn at random: characters as mixed as in a key, and no word that marks an example.
+
+    The mix is the entropy of the characters in bits, which a random key of 12
+    characters almost always exceeds.
+    """
+    letters = F.split(value, "")
+    share = lambda c: F.size(F.filter(letters, lambda x: x == c)) / F.length(value)
+    entropy = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
+    return (entropy >= LIVE_BITS) & ~value.rlike(EXAMPLE)
 
 
 def find_secrets(docs: DataFrame, kinds: tuple[Kind, ...], repository: str, owner: str, doc_id: str, text: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Two written tables: (row, doc_id) for every row of ``docs``, and its spans (row, kind, start, end, n_owners, n_repositories)."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    nothing = F.array().cast("array<struct<kind: int, nth: int, gap: int, match: string>>")
-    found = F.concat(*[F.coalesce(_matches(body, kind, i), nothing) for i, kind in enumerate(kinds)])
-    rows = scratch.write(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(doc_id).alias("doc_id"),
-            F.col(repository).cast("string").alias("repository"),
-            F.col(owner).cast("string").alias("owner"),
-            found.alias("found"),
-        ),
-        "secret-candidates",
+    """Two tables: (row, doc_id) for every row of ``docs``, and its spans (row, kind, start, end, live, n_owners, n_repositories)."""
+    named = docs.select(
+        F.struct(F.col(doc_id).alias("doc_id"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner")).alias("from"), text
     )
-    length = F.length("match")
-    end = F.sum(F.col("gap") + length).over(Window.partitionBy("row", "kind").orderBy("nth"))
+    rows, found = pattern_spans(named, tuple(Pattern(k.name, k.pattern) for k in kinds), "from", text, scratch)
+    rows = rows.select("row", "doc_id.*")
     value = F.lit(None)
     for i, kind in enumerate(kinds):
         inner = F.regexp_extract("match", kind.pattern, kind.value) if kind.value else F.col("match")
         value = F.when(F.col("kind") == i, F.when(F.length(inner) >= kind.least, inner)).otherwise(value)
+    mixed = (F.col("kind") != kinds.index(TOKEN)) | (F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Zg-z]"))
     spans = scratch.write(
-        rows.select("row", "repository", "owner", F.inline("found"))
-        .select("row", "repository", "owner", "kind", (end - length).alias("start"), end.alias("end"), value.alias("value"))
-        .filter("value is not null")
-        .withColumn("value", F.sha2("value", 256)),
+        found.withColumn("value", value).filter(F.col("value").isNotNull() & mixed)
+        .join(rows.select("row", "repository", "owner"), "row")
+        .select("row", "repository", "owner", "kind", "start", "end", looks_live(F.col("value")).alias("live"), F.sha2("value", 256).alias("value")),
         "secret-spans",
     )
     unknown = lambda name: F.coalesce(F.col(name), F.lit(""))
@@ -111,7 +101,7 @@ def secret_spans(
 ) -> DataFrame:
     """(doc_id, base, added) for every row of ``docs``.
 
-    ``base`` lists the spans (start, kind, end, n_owners, n_repositories) of
+    ``base`` lists the spans (start, kind, end, live, n_owners, n_repositories) of
     ``KINDS``, ``added`` those of mixed tokens that fewer than ``wide_owners``
     owners have and that touch no base span. Places count characters from 0, end
     exclusive; both lists are in order and empty where nothing is found. A null
@@ -121,7 +111,7 @@ def secret_spans(
     scratch = Scratch(docs.sparkSession)
     rows, spans = find_secrets(docs, (*KINDS, TOKEN), repository, owner, doc_id, text, scratch)
     token = len(KINDS)
-    whole = F.array_sort(F.collect_list(F.struct("start", "kind", "end", "n_owners", "n_repositories")))
+    whole = F.array_sort(F.collect_list(F.struct("start", "kind", "end", "live", "n_owners", "n_repositories")))
     grouped = spans.filter((F.col("kind") < token) | (F.col("n_owners") < wide_owners)).groupBy("row").agg(whole.alias("spans"))
     both = rows.join(grouped, "row", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(grouped.schema["spans"].dataType))
@@ -141,7 +131,7 @@ def span_text(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts by kind, all spans, and how many are copied widely or stay with their owner."""
+    """Secrets of every document: counts by kind, all spans, how many are copied widely, and how many look live and stay with their owner."""
     found = secret_spans(spark.read.parquet(f"{folder}/documents.parquet"))
     of_kind = lambda i: F.size(F.filter("base", lambda x: x["kind"] == i)).cast("long")
     every = F.array_sort(F.concat("base", "added"))
@@ -151,7 +141,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(span_text(F.col("base")), 256).alias("base_sha256"),
         span_text(every).alias("spans"),
         F.size(F.filter(every, lambda x: x["n_owners"] >= WIDE_OWNERS)).cast("long").alias("n_copied"),
-        F.size(F.filter(every, lambda x: x["n_owners"] < WIDE_OWNERS)).cast("long").alias("n_owner_specific"),
+        F.size(F.filter(every, lambda x: (x["n_owners"] < WIDE_OWNERS) & x["live"])).cast("long").alias("n_owner_specific"),
     )
 
 
