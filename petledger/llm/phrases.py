@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from petledger.llm.bit_table import is_marked, mark_keys
 from petledger.llm.text_arrays import LOWER, Words, as_bytes, shingle_keys, text_slices, words_of
 from petledger.session import Scratch, shuffle_partitions
 
@@ -138,7 +139,7 @@ def _pair_keys(words: Words, salt: np.ndarray) -> np.ndarray:
 
 
 def frequent_pairs(chunks: DataFrame, least: int, bits: int) -> np.ndarray:
-    """Bit table, packed to bytes, that marks the key of every word pair occurring ``least`` times.
+    """Bit table that marks the key of every word pair occurring ``least`` times.
 
     Other keys may share a mark, which costs a later pass some rows but no
     result. The table has 2**``bits`` bits, whatever the number of pairs.
@@ -164,21 +165,7 @@ def frequent_pairs(chunks: DataFrame, least: int, bits: int) -> np.ndarray:
         yield out(keys, times)
 
     counted = chunks.mapInArrow(run, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    place = F.col("pair").bitwiseAND((1 << bits) - 1)
-    marks = (
-        counted.filter(F.col("times") >= least)
-        .groupBy(F.shiftrightunsigned(place, 5).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pair & 31))")).alias("marks"))
-        .toArrow()
-    )
-    table = np.zeros(1 << max(bits - 5, 0), dtype="<u4")
-    table[marks["word"].to_numpy()] = marks["marks"].to_numpy().astype(np.uint32)
-    return table
-
-
-def _marked(table: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
-    place = keys & np.uint64((1 << bits) - 1)
-    return (table[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+    return mark_keys(counted.filter(F.col("times") >= least), "pair", bits)
 
 
 def phrase_counts(chunks: DataFrame, least: int, bits: int) -> DataFrame:
@@ -201,7 +188,7 @@ def phrase_counts(chunks: DataFrame, least: int, bits: int) -> DataFrame:
             for row, data, words, piece, own in _chunk_words(batch):
                 if not len(row):
                     continue
-                pairs = np.append(_marked(table.value, _pair_keys(words, salt[row]), bits), False)
+                pairs = np.append(is_marked(table.value, _pair_keys(words, salt[row]), bits), False)
                 text, fits = data.tobytes(), own.copy()
                 for size in range(1, LONGEST + 1):
                     last = np.arange(len(row)) + size - 1

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from petledger.llm.bit_table import is_marked, mark_keys
 from petledger.llm.text_arrays import NOT_SPACE, as_bytes, run_keys, text_slices, words_of
 from petledger.session import Scratch
 
@@ -110,19 +111,34 @@ def hashed_passages(docs: DataFrame, least_words: int, doc_id: str, text: str) -
     return rows.mapInArrow(run, f"row long, doc_id {kind}, words long, chars long, digest long")
 
 
-def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def possible_repeats(passages: DataFrame, bits: int) -> DataFrame:
+    """``passages`` without most of those whose digest occurs once: only digests are shuffled to find them."""
+    repeated = passages.groupBy("digest").count().filter("count > 1")
+    table = passages.sparkSession.sparkContext.broadcast(mark_keys(repeated, "digest", bits))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(table.value, batch.column("digest").to_numpy().view(np.uint64), bits)))
+
+    return passages.mapInArrow(run, passages.schema)
+
+
+def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text", bits: int = 27) -> DataFrame:
     """(doc_id, begin, end, n_words, first_doc_id): every span of passages that stand at an earlier place too.
 
     A passage has ``least_words`` or more. Of a repeated one, up to
     :data:`LONG_CLAUSE` words at either end may be left out, if it begins or ends
     within a clause. Offsets count characters of the original text from 0, end
     exclusive. ``first_doc_id`` holds the earliest occurrence of the span's
-    first passage, which may be the same document. Documents rank by id, those
+    first passage, which may be the same document. A table of 2**``bits`` bits in
+    every task keeps passages that occur once from being shuffled. Documents rank by id, those
     without one last; rows that repeat an id are separate documents. Null and
     empty texts have no passages. Columns other than id and text are not read.
     """
     scratch = Scratch(docs.sparkSession)
-    passages = scratch.write(hashed_passages(docs, least_words, doc_id, text), "text-passages")
+    every = scratch.write(hashed_passages(docs, least_words, doc_id, text), "text-passages")
+    passages = scratch.write(possible_repeats(every, bits), "possible-repeats")
+    scratch.drop(every)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "words")
     firsts = scratch.write(
         passages.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("first")).filter("n > 1").select("digest", "first.doc_id", "first.row", "first.words"),
