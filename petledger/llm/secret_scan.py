@@ -38,8 +38,8 @@ KINDS = (
     Kind("access", "AKIA[A-Z0-9]{14,}", 0, 18),
     Kind("hex", "[0-9a-f]{16,}", 0, 16),
 )
-#: Tokens that no plain kind describes; they count if they have a digit and a letter beyond f.
-TOKEN = Kind("token", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
+#: Tokens with a digit and a letter beyond f, wherever in them, which no plain kind describes.
+TOKEN = Kind("token", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-f+/_-]*+[A-Zg-z])[A-Za-z0-9+/_-]{20,}+", 0, 20)
 
 #: Least entropy of a live secret, and words that examples are made of.
 LIVE_BITS = 2.5
@@ -71,9 +71,8 @@ def find_secrets(docs: DataFrame, kinds: tuple[Kind, ...], repository: str, owne
     for i, kind in enumerate(kinds):
         inner = F.regexp_extract("match", kind.pattern, kind.value) if kind.value else F.col("match")
         value = F.when(F.col("kind") == i, F.when(F.length(inner) >= kind.least, inner)).otherwise(value)
-    mixed = (F.col("kind") != kinds.index(TOKEN)) | (F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Zg-z]"))
     spans = scratch.write(
-        found.withColumn("value", value).filter(F.col("value").isNotNull() & mixed)
+        found.withColumn("value", value).filter("value is not null")
         .join(rows.select("row", "repository", "owner"), "row")
         .select("row", "repository", "owner", "kind", "start", "end", looks_live(F.col("value")).alias("live"), F.sha2("value", 256).alias("value")),
         "secret-spans",
