@@ -15,6 +15,7 @@ proximity matches. The test set goes to the index in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -138,10 +139,14 @@ def match_windows(wanted: Windows, terms: np.ndarray, lists: np.ndarray, positio
     return Matches(*(tuple(np.concatenate(x) for x in zip(*found)) for found in (exact, near)))
 
 
-def _search(wanted: Windows, slack: int):
-    """Rows for the documents with matches: run, place in it, items, items only nearby, and hit word spans."""
+def _search(tests: list[tuple[str | None, bytes]], window_words: int, slack: int):
+    """Rows for the documents with matches: run, place in it, items, items only nearby, and hit word spans.
+
+    Tasks are sent the texts of ``tests`` and cut the windows themselves, which take many times the room.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = windows_of(tests, window_words)
         for batch in batches:
             for number, n_words, *parts in zip(*(c for c in batch.columns)):
                 terms, lists, positions = (np.frombuffer(p.as_py(), t) for p, t in zip(parts, (np.uint64, np.int32, np.int32)))
@@ -188,19 +193,25 @@ def search_index(index: DataFrame, tests: DataFrame, window: int = WINDOW, slack
     end exclusive. All are empty for a document without matches. Null and empty
     texts have no words and match nothing; a test item without an id marks
     words and counts, but has no name to list.
+
+    The matches of a block of test items are written before the next block is
+    read, so that only one block at a time is held by the driver and by tasks.
     """
+    scratch = Scratch(index.sparkSession)
     numbered = tests.select(F.col(item_id).cast("string").alias("item_id"), as_bytes(text).alias("text"))
-    size = numbered.agg(F.sum(F.length("text"))).first()[0] or 0
+    different = scratch.write(numbered.distinct(), "test-items")
+    size = different.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
-    found = None
+    parts = []
     for block in range(blocks):
-        rows = numbered.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        wanted = windows_of([(r["item_id"], bytes(r["text"])) for r in rows], window)
+        rows = different.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         part = index.select("run", "n_words", "terms", "lists", "positions").mapInArrow(
-            _search(wanted, slack),
+            _search([(r["item_id"], bytes(r["text"])) for r in rows], window, slack),
             "run long, place long, items array<string>, near array<string>, spans array<struct<low: long, high: long>>",
         )
-        found = part if found is None else found.unionByName(part)
+        parts.append(scratch.write(part, "block-matches"))
+    scratch.drop(different)
+    found = reduce(DataFrame.unionByName, parts)
     gathered = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
     merged = found.groupBy("run", "place").agg(gathered("items").alias("items"), gathered("near").alias("near"), gathered("spans").alias("spans"))
     docs = index.select("run", F.posexplode(F.arrays_zip("doc_id", "n_words")).alias("place", "doc")).select(

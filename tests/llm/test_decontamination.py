@@ -36,7 +36,7 @@ def test_matches_a_plain_search(spark, monkeypatch):
     pick = random.Random(11)
     vocabulary = ["the", "of", "And", "é1", "x", "Straße", "b2"]
     text = lambda n: "".join(pick.choice(vocabulary) + pick.choice([" ", ", ", "\n", "--"]) for _ in range(n))
-    items = [(i, text(pick.choice([4, 10, 11, 40]))) for i in range(30)] + [(100, ""), (101, None), (102, "rare"), (7, "x x")]
+    items = [(i, text(pick.choice([4, 10, 11, 40]))) for i in range(30)] + [(100, ""), (101, None), (102, "rare"), (7, "x x")] + [(103, "x b2 é1 x")] * 50
     docs = [(i, text(pick.choice([0, 3, 30, 400]))) for i in range(60)]
     docs += [(100 + i, text(9) + items[i][1].upper() + text(5)) for i in range(20)]
     docs += [(200, None), (201, ""), (202, items[0][1]), (203, items[0][1]), (204, "a rare word"), (204, "a rare word")]
