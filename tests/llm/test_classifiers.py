@@ -59,14 +59,36 @@ def test_quality_on_held_out_documents(spark, tmp_path):
     assert np.mean([r["predicted"] == (r["doc_id"] % 5 > 0) for r in held]) > 0.95
 
 
+def test_fluent_spam_is_told_from_good_prose(spark):
+    """Both kinds are written alike and share most words; only what they speak of differs."""
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    shared, prose, spam = ([word() for _ in range(n)] for n in (2000, 60, 60))
+    docs, labels = [], []
+    for i in range(1200):
+        text = pick.choices(shared, k=pick.randrange(80, 400))
+        for at in pick.sample(range(len(text)), 8):
+            text[at] = pick.choice(prose if i % 3 else spam)
+        docs.append((i, " ".join(text)))
+        labels.append((i, int(i % 3 > 0)))
+    docs, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")
+    got = quality.score_quality(docs, labels.filter("doc_id % 4 > 0")).filter("doc_id % 4 = 0").collect()
+    assert len(got) == 300
+    assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 3 > 0) for r in got]) > 0.95
+
+
 def test_attention_gradient_matches_differences():
     pick = np.random.default_rng(3)
-    start, values, wanted = np.array([0, 2, 3, 7]), pick.normal(size=(7, quality.FEATURES)), np.array([1.0, 0.0, 1.0])
-    model = quality.AttentionModel(values)
-    loss = lambda: -np.mean(np.log(np.abs(1 - wanted - model.forward(start, values)[0])))
-    slopes = model.slopes(start, values, wanted)
+    start, found, wanted = np.array([0, 2, 3, 7]), np.zeros(7, quality.PASSAGE), np.array([1.0, 0.0, 1.0])
+    found["style"] = pick.normal(size=(7, quality.FEATURES))
+    found["words"] = pick.integers(0, 6, found["words"].shape)
+    model = quality.AttentionModel(found, np.array([0, 0, 1, 0, 2, 3]))
+    model.weights[-1] = pick.normal(size=(4, quality.HIDDEN))
+    loss = lambda: -np.mean(np.log(np.abs(1 - wanted - model.forward(start, found)[0])))
+    slopes = model.slopes(start, found, wanted)
+    assert len(slopes) == len(model.weights)
     for weight, slope in zip(model.weights, slopes):
-        at = tuple(0 for _ in weight.shape)
+        at = tuple(n - 1 for n in weight.shape)
         kept = weight[at]
         weight[at] = kept + 1e-5
         more = loss()
