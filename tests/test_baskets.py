@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections import Counter
 
+import pytest
+
 from petledger.plans.baskets import companions, recommendations, shared_baskets
 
 
@@ -43,3 +46,34 @@ def test_recommendations_beat_the_most_popular_products(spark):
     hits = sum(held[c] in ps for c, ps in found.items())
     guesses = sum(held[c] in [p for p in popular if p not in bought[c] or p == held[c]][:10] for c in bought)
     assert hits > 2 * guesses
+
+
+def test_recommendations_with_large_customers_match_a_plain_count(spark):
+    """Twelve made-up customers buy much, more of them than are set apart, and overlap in many ways."""
+    pick = random.Random(5)
+    bought = {c: set(pick.sample(range(240), pick.randrange(30, 160))) for c in range(12)} | {c: set(pick.sample(range(240), pick.randrange(1, 6))) for c in range(12, 90)}
+    bought[90] = {500}
+    buyers, shared = Counter(p for ps in bought.values() for p in ps), Counter(pair for ps in bought.values() for pair in itertools.permutations(ps, 2))
+    alike = {}
+    for (a, b), n in shared.items():
+        alike.setdefault(a, []).append((-n / math.sqrt(buyers[a] * buyers[b]), b))
+    wanted = {}
+    for c, ps in bought.items():
+        scores = {p: n / max(buyers.values()) * 1e-9 for p, n in sorted(buyers.items(), key=lambda x: (-x[1], x[0]))[:100]}
+        found = Counter()
+        for p in ps:
+            found.update({b: -x for x, b in sorted(alike.get(p, []))[:50]})
+        wanted[c] = sorted((s for p, s in (scores | found).items() if p not in ps), reverse=True)[:10]
+    items = spark.createDataFrame([(c, p) for c, ps in bought.items() for p in ps], "customer_id long, product_id long")
+    got = {}
+    for r in recommendations(items, large_products=25).orderBy("customer_id", "rank").collect():
+        assert r["product_id"] not in bought[r["customer_id"]]
+        got.setdefault(r["customer_id"], []).append(r["score"])
+    assert got.keys() == wanted.keys()
+    assert all(got[c] == pytest.approx(wanted[c], rel=1e-9, abs=0) for c in wanted)
+
+
+def test_a_customer_with_very_many_products_makes_few_pairs(spark):
+    items = spark.range(60_000).selectExpr("1L as customer_id", "id as product_id").unionByName(spark.createDataFrame([(2, 7), (2, 8), (3, 7)], "customer_id long, product_id long"))
+    found = recommendations(items).filter("customer_id = 3").orderBy("rank").collect()
+    assert [r["product_id"] for r in found] == [8, 0, 1, 2, 3, 4, 5, 6, 9, 10]
