@@ -41,7 +41,6 @@ LOOSE = (
     Pattern("address", r"(?<![^\s<>()\[\]])[^\s@<>()\[\]]++" + AT_SIGN + r"[^\s@<>()\[\]]{3,}+"),
     Pattern("number", r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])"),
 )
-SAMPLE_ROWS = 4000
 PRECISION = 0.9
 #: Proposals of unknown kind count as other text in training, but little: some of them are what is looked for.
 UNKNOWN_WEIGHT = 0.2
@@ -85,28 +84,30 @@ def features(match: Column, before: Column) -> dict[str, Column]:
     }
 
 
-def fit_trees(proposals: DataFrame, names: list[str], sample_rows: int) -> tuple[GBTClassificationModel | None, float]:
+def fit_trees(proposals: DataFrame, names: list[str]) -> tuple[GBTClassificationModel | None, float]:
     """Trees that tell ``valid`` proposals from others by ``names``, and the smallest chance that adds few wrong ones.
 
     At least a share of :data:`PRECISION` of the left-out proposals that are known
-    to be ``valid`` or ``invalid`` is right from that chance on. At most
-    ``sample_rows`` different proposals are used, chosen by hash; repeated ones
-    count once. Without both kinds there is nothing to learn and no model.
+    to be ``valid`` or ``invalid`` is right from that chance on. All proposals are
+    used, repeated ones once. Those of one form are a single row that weighs as much
+    as they do together, so there are far fewer rows than proposals. Without both
+    kinds there is nothing to learn and no model.
     """
     scratch = Scratch(proposals.sparkSession)
     different = proposals.groupBy("order").agg(*[F.max(c).alias(c) for c in ("valid", "invalid", *names)])
-    sample = scratch.write(different.orderBy("order").limit(sample_rows).coalesce(1), "proposal-sample")
-    counts = {r["valid"]: r["count"] for r in sample.groupBy("valid").count().collect()}
+    held = F.pmod("order", F.lit(4)) == 0
+    forms = scratch.write(different.groupBy(held.alias("held"), "valid", "invalid", *names).agg(F.count(F.lit(1)).alias("n")), "proposal-forms")
+    counts = {r["valid"]: r["n"] for r in forms.groupBy("valid").agg(F.sum("n").alias("n")).collect()}
     if min(counts.get(True, 0), counts.get(False, 0)) < 10:
         return None, 1.0
+    weight = F.col("n") * F.when(F.col("valid") | F.col("invalid"), 1.0).otherwise(UNKNOWN_WEIGHT)
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(
-        sample.withColumn("label", F.col("valid").cast("double")).withColumn("weight", F.when(F.col("valid") | F.col("invalid"), 1.0).otherwise(UNKNOWN_WEIGHT))
+        forms.withColumn("label", F.col("valid").cast("double")).withColumn("weight", weight)
     )
-    held = F.pmod("order", F.lit(4)) == 0
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3, weightCol="weight").fit(rows.filter(~held))
-    known = model.transform(rows.filter(held & (F.col("valid") | F.col("invalid"))))
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3, weightCol="weight").fit(rows.filter("not held"))
+    known = model.transform(rows.filter("held and (valid or invalid)"))
     scored = known.groupBy(F.round(vector_to_array("probability")[1], 3).alias("chance")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("valid").cast("int")).alias("right")
+        F.sum("n").alias("n"), F.sum(F.when(F.col("valid"), F.col("n")).otherwise(0)).alias("right")
     )
     limit, taken, right = 1.0, 0, 0
     for r in sorted(scored.collect(), key=lambda r: -r["chance"]):
@@ -128,7 +129,7 @@ def touching(condition: Column) -> Column:
     return F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
 
 
-def private_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, base, added) for every row of ``docs``: spans (kind, start, end) in order of kind, then start.
 
     ``base`` holds the strict spans, ``added`` the proposals that the trees take
@@ -154,7 +155,7 @@ def private_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, doc_id: str =
     )
     listed = F.array_sort(F.collect_list(F.struct("kind", "start", "end")))
     proposals = spans.filter("right is null")
-    model, limit = fit_trees(proposals.withColumn("invalid", F.expr("invalid and not valid")), list(known), sample_rows)
+    model, limit = fit_trees(proposals.withColumn("invalid", F.expr("invalid and not valid")), list(known))
     chosen = spans.filter("right").select("row", "kind", "start", "end")
     if model is not None:
         scored = model.transform(VectorAssembler(inputCols=list(known), outputCol="features").transform(proposals.filter("not valid")))

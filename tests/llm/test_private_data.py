@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.ml.linalg import Vectors
+
 from petledger.llm import private_data
 
 PLAIN = {
@@ -98,3 +100,13 @@ def test_many_addresses_in_one_text(spark):
     text = " ".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(100_000))
     (row,) = private_data.private_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("base").collect()
     assert len(row["base"]) == 100_000 and row["base"][-1]["end"] == len(text)
+
+
+def test_trees_learn_from_all_proposals(spark):
+    """Made-up forms: the valid proposals come after thousands of others in the order of their hashes."""
+    proposals = spark.range(9000).selectExpr(
+        "id as order", "id >= 6000 as valid", "id < 6000 as invalid", "double(if(id >= 6000, 12, 5) + id % 3) as length", "double(id % 7) as digits"
+    )
+    model, chance = private_data.fit_trees(proposals.unionByName(proposals), ["length", "digits"])
+    assert model is not None and 0.5 <= chance < 1
+    assert [model.predict(Vectors.dense([n, 3.0])) for n in (5.0, 7.0, 12.0, 14.0)] == [0, 0, 1, 1]
