@@ -204,8 +204,12 @@ def new_fact_rows(
 
 
 def unloaded_lines(fact: DataFrame, raw: DataFrame) -> DataFrame:
-    """Raw lines of files that ``fact`` holds no row of."""
-    return raw.join(fact.select(schema.SOURCE_FILE).distinct(), schema.SOURCE_FILE, "left_anti")
+    """Raw lines of files that ``fact`` holds no row of.
+
+    The list of loaded files, one short row each, is sent to every task, so that
+    lines of these files are left out where they are read.
+    """
+    return raw.join(F.broadcast(fact.select(schema.SOURCE_FILE).distinct()), schema.SOURCE_FILE, "left_anti")
 
 
 def fact_sales_append(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
@@ -214,6 +218,6 @@ def fact_sales_append(spark: SparkSession, folder: str, store: VersionedStore |
     existing = current_table(spark, store, folder, "fact_sales")
     stores = current_table(spark, store, folder, "dim_store")
     dates = current_table(spark, store, folder, "dim_date")
-    added = new_fact_rows(existing, raw_feed(spark, folder), stores, dates)
+    added = new_fact_rows(existing, raw_feed(spark, folder, spread_small=False), stores, dates)
     store.append(added.select(*existing.columns), "fact_sales")
     return store.read("fact_sales")
