@@ -90,10 +90,19 @@ def _every_name(counts: DataFrame, column: str, names: Iterable[str]) -> DataFra
     return listed.join(counts, column, "left").na.fill(0)
 
 
+def _digest(columns: list[str]) -> Column:
+    """SHA-256 of a line's texts, each after its length, so that only equal lines agree; nulls are equal."""
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]), 256)
+
+
 def raw_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Sets of raw lines equal in all 52 columns (nulls equal), with their size."""
-    raw = raw_feed(spark, folder)
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Sets of raw lines equal in all 52 columns (nulls equal), with their size.
+
+    Lines are compared by digest, so their long texts are neither kept nor shuffled.
+    """
+    raw = raw_feed(spark, folder, spread_small=False)
+    others = [c for c in schema.EXPORT_COLUMNS if c != "id"]
+    groups = raw.groupBy(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT, "id", _digest(others).alias("others")).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") >= 2).select(
         schema.SOURCE_FILE, F.col("id").alias("raw_id"), "copies"
     )

@@ -56,3 +56,16 @@ def test_a_profile_of_no_lines_still_names_every_column(spark, feed):
     rows = quality.column_quality_profile(spark, feed()).collect()
     assert sorted(r.column_name for r in rows) == sorted(schema.EXPORT_COLUMNS)
     assert {tuple(r)[1:] for r in rows} == {(0, 0, 0, 0, 0)}
+
+
+def test_repeated_lines_are_found_without_shuffling_their_texts(spark, feed):
+    """Made-up lines, some of which differ only in where a text ends or in null against empty."""
+    folder = feed(
+        {"id": "1", "product_name": "ab", "product_category": "c"}, {"id": "1", "product_name": "a", "product_category": "bc"},
+        {"id": "1", "product_name": "ab", "product_category": "c"}, {"id": "2", "store_name": ""}, {"id": "2"}, {"id": "2", "store_name": "-"},
+        {}, {}, {}, {"source_file": "b.csv"}, {"product_name": "a1:b"}, {"product_name": "a", "product_category": "b"},
+    )
+    found = quality.raw_duplicate_lines(spark, folder)
+    assert sorted(map(tuple, found.collect()), key=str) == [("a.csv", "1", 2), ("a.csv", None, 3)]
+    shuffled = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("product_description" in line for line in shuffled)
