@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petledger import schema
 from petledger.operators.numbering import number_rows
-from petledger.plans.jobs import raw_feed
+from petledger.plans.jobs import concurrently, raw_feed
 from petledger.plans.typing import rejected_cells, type_lines
 from petledger.session import materialize
 from petledger.sources.store import TableNotFound, VersionedStore, warehouse
@@ -83,8 +84,9 @@ class FileLoader:
         tag = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         typed_path = f"{self.store.root}/typed_lines/part={tag}"
         rejects_path = f"{self.store.root}/quarantine/part={tag}"
-        type_lines(lines, keep=(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT)).write.parquet(typed_path)
-        rejected_cells(lines).write.parquet(rejects_path)
+        typed = type_lines(lines, keep=(schema.SOURCE_FILE, schema.FILE_MODIFIED_AT))
+        # Each of the two has too few tasks to fill a cluster for long.
+        concurrently({"typed": partial(typed.write.parquet, typed_path), "rejects": partial(rejected_cells(lines).write.parquet, rejects_path)})
         entry = files.select(
             schema.SOURCE_FILE, schema.FILE_MODIFIED_AT,
             F.lit(typed_path).alias("typed_path"), F.lit(rejects_path).alias("rejects_path"),
