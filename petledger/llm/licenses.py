@@ -76,6 +76,8 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
 
     Row by row over the template, each cell of the band holds the best count so far and where its matches begin and end.
     """
+    if not len(words):
+        return 0, -1, -1
     width = 2 * band + 1
     count, begin, end = np.zeros(width, np.int64), np.full(width, -1), np.full(width, -1)
     for i, word in enumerate(template):

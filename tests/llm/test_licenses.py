@@ -82,3 +82,12 @@ def test_a_text_with_many_copies_of_a_notice(spark):
     notice = "Released under the MIT License."
     docs = spark.createDataFrame([(1, f"{notice} Text. " * 3000)], "doc_id long, text string")
     assert licenses.license_matches(docs).filter("license = 'MIT' and coverage = 1").count() == 3000
+
+
+def test_a_text_that_begins_or_ends_within_a_license(spark):
+    words = licenses.TEMPLATES[6][1].split()
+    rows = [(1, " ".join(words[3:])), (2, " ".join(words[:-3])), (3, " ".join(words[2:-2]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.license_matches(docs).collect()}
+    assert sorted(got) == [1, 2, 3] and {r["license"] for r in got.values()} == {"GPL-3.0"}
+    assert all(got[i]["begin"] == 0 and len(text) - 1 <= got[i]["end"] <= len(text) and got[i]["coverage"] < 1 for i, text in rows)
