@@ -115,36 +115,34 @@ _ENTITIES = {
 }
 
 
-def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys whose lines disagree on an attribute, with the first line's value.
+def differing_cells(typed: DataFrame) -> DataFrame:
+    """(entity, entity_id, column_name, value, first_value): attributes in which lines differ from their key's first line.
 
-    Lines are unpivoted to (entity, id, column, value) and first reduced to
-    distinct values with their earliest line number; only those small rows
-    are grouped per key and column.
+    Lines of a key that agree in all its attributes become one row first, so a
+    key without a conflict leaves no cells.
     """
+    cells = None
+    for entity, (key, attrs) in _ENTITIES.items():
+        versions = typed.filter(F.col(key).isNotNull()).groupBy(key, *attrs).agg(F.min(schema.ROW_NUMBER).alias("first_line"))
+        so_far = Window.partitionBy(key).orderBy("first_line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        compared = versions.withColumn("first", F.first(F.struct(*attrs)).over(so_far))
+        pairs = [
+            F.struct(F.lit(a).alias("column_name"), F.col(a).cast("string").alias("value"), F.col(f"first.{a}").cast("string").alias("first_value"))
+            for a in attrs
+        ]
+        part = compared.select(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), F.inline(F.array(*pairs)))
+        part = part.filter(~F.col("value").eqNullSafe(F.col("first_value")))
+        cells = part if cells is None else cells.unionByName(part)
+    return cells
+
+
+def key_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose lines disagree on an attribute, with the first line's value."""
     columns = [c for key, attrs in _ENTITIES.values() for c in (key, *attrs)]
-    typed = _numbered_typed(raw_feed(spark, folder, spread_small=False), columns)
-    structs = [
-        F.struct(
-            F.lit(entity).alias("entity"),
-            F.col(key).alias("entity_id"),
-            F.lit(a).alias("column_name"),
-            F.col(a).cast("string").alias("value"),
-        )
-        for entity, (key, attrs) in _ENTITIES.items()
-        for a in attrs
-    ]
-    cells = typed.select(F.col(schema.ROW_NUMBER), F.inline(F.array(*structs))).filter(
-        F.col("entity_id").isNotNull()
-    )
-    distinct_values = cells.groupBy("entity", "entity_id", "column_name", "value").agg(
-        F.min(schema.ROW_NUMBER).alias("first_line")
-    )
-    out = distinct_values.groupBy("entity", "entity_id", "column_name").agg(
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.min_by("value", "first_line").alias("first_value"),
-    )
-    return out.filter(F.col("distinct_values") > 1)
+    cells = differing_cells(_numbered_typed(raw_feed(spark, folder, spread_small=False), columns))
+    # The first line's value is one more than those that differ from it.
+    counted = cells.distinct().groupBy("entity", "entity_id", "column_name", "first_value").agg((F.count(F.lit(1)) + 1).alias("distinct_values"))
+    return counted.select("entity", "entity_id", "column_name", "distinct_values", "first_value")
 
 
 def product_supplier_mismatch(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,19 @@ def test_repeated_lines_are_found_without_shuffling_their_texts(spark, feed):
     assert sorted(map(tuple, found.collect()), key=str) == [("a.csv", "1", 2), ("a.csv", None, 3)]
     shuffled = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert shuffled and not any("product_description" in line for line in shuffled)
+
+
+def test_only_cells_that_differ_from_the_first_line_are_counted(spark, feed):
+    """Made-up lines of one customer with a conflict and one without."""
+    folder = feed(
+        {"id": "1", "sale_customer_id": "4", "customer_email": None, "customer_age": "30"}, {"id": "2", "sale_customer_id": "4", "customer_email": "a", "customer_age": "030"},
+        {"id": "3", "sale_customer_id": "4", "customer_email": "b"}, {"id": "4", "sale_customer_id": "4", "customer_email": "a"},
+        *({"id": str(i), "sale_customer_id": "5", "customer_email": "c"} for i in range(5, 9)), {"id": "9", "customer_email": "d"}, {"id": "10"},
+    )
+    cells = quality.differing_cells(jobs.typed_sales(spark, folder)).distinct().collect()
+    assert {tuple(c) for c in cells} == {
+        ("customer", 4, "customer_email", "a", None), ("customer", 4, "customer_email", "b", None), ("customer", 4, "customer_age", None, "30"),
+    }
+    assert {tuple(r) for r in quality.key_attribute_conflicts(spark, folder).collect()} == {
+        ("customer", 4, "customer_email", 3, None), ("customer", 4, "customer_age", 2, "30"),
+    }
