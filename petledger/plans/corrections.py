@@ -183,6 +183,17 @@ def table_differences(old: DataFrame, new: DataFrame, key: list[str] | None) ->
     )
 
 
+def change_counts(found: DataFrame) -> DataFrame:
+    """Per star table, how many of the ``found`` (table_name, change, rows) are the same, changed, added and removed.
+
+    Rows are counted before the join, which would bring all those of a table to one task.
+    """
+    rows = lambda change: F.coalesce(F.sum(F.when(F.col("change") == change, F.col("rows"))), F.lit(0)).alias(f"{change}_rows")
+    counts = found.groupBy("table_name").agg(*[rows(c) for c in ("same", "changed", "added", "removed")])
+    names = found.sparkSession.createDataFrame([(n,) for n in schema.STAR_TABLES], "table_name string")
+    return names.join(counts, "table_name", "left").na.fill(0)
+
+
 def star_reload_preview(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
     """Per star table, the rows that a full load of the folder's raw lines would keep, change, add and remove.
 
@@ -195,12 +206,8 @@ def star_reload_preview(spark: SparkSession, folder: str, store: VersionedStore
     out = None
     for name in schema.STAR_TABLES:
         part = table_differences(old[name], new[name], ROW_KEYS.get(name)).select(F.lit(name).alias("table_name"), "*")
-        # Rows that stay the same are only counted.
-        part = part.groupBy("table_name", "change", "old_row", "new_row").agg(F.sum("rows").alias("rows"))
         out = part if out is None else out.unionByName(part)
     found = materialize(out, "reload-differences")
     store.write(found.filter("change <> 'same'"), "star_reload_differences")
     scratch.drop_all()
-    names = spark.createDataFrame([(n,) for n in schema.STAR_TABLES], "table_name string")
-    rows = lambda change: F.coalesce(F.sum(F.when(F.col("change") == change, F.col("rows"))), F.lit(0)).alias(f"{change}_rows")
-    return names.join(found, "table_name", "left").groupBy("table_name").agg(*[rows(c) for c in ("same", "changed", "added", "removed")])
+    return change_counts(found)

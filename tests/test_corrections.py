@@ -98,3 +98,11 @@ def test_preview_counts_every_row_and_changes_nothing(spark, scratch_dir):
             assert r["same_rows"] + r["changed_rows"] + r["added_rows"] == new[name]
     listed = {(r["table_name"], r["change"]): r["rows"] for r in store.read("star_reload_differences").groupBy("table_name", "change").agg(F.sum("rows").alias("rows")).collect()}
     assert all(listed.get((n, c), 0) == rows[n][f"{c}_rows"] for n in rows for c in ("changed", "added", "removed"))
+
+
+def test_changes_are_counted_before_tables_are_joined(spark):
+    found = spark.createDataFrame([("dim_date", "same", 2), ("dim_date", "same", 1), ("dim_date", "added", 4)], "table_name string, change string, rows long")
+    counts = corrections.change_counts(found)
+    assert {r[0]: tuple(r)[1:] for r in counts.collect()} == {n: (3, 0, 4, 0) if n == "dim_date" else (0, 0, 0, 0) for n in schema.STAR_TABLES}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
