@@ -25,13 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petledger.llm.text_arrays import ALPHANUMERIC, as_bytes, text_slices, words_of
-from petledger.session import Scratch
+from petledger.session import Scratch, text_batches
 
 WINDOW = 10
 SLACK = 5
 BLOCK_CHARS = 8_000_000
 CANDIDATES = 1 << 20
 
+#: A row of the index has megabytes. By default a page of a Parquet file ends after 100 rows at the
+#: earliest, and each page is packed and unpacked whole, outside the executor's heap.
+ROW_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 
 def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per run of documents: their ids and word counts, and the postings of every term.
@@ -209,7 +213,8 @@ def search_index(index: DataFrame, tests: DataFrame, window: int = WINDOW, slack
             _search([(r["item_id"], bytes(r["text"])) for r in rows], window, slack),
             "run long, place long, items array<string>, near array<string>, spans array<struct<low: long, high: long>>",
         )
-        parts.append(scratch.write(part, "block-matches"))
+        with text_batches(index.sparkSession):
+            parts.append(scratch.write(part, "block-matches"))
     scratch.drop(different)
     found = reduce(DataFrame.unionByName, parts)
     gathered = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
@@ -239,7 +244,8 @@ def words_covered(spans: str) -> Column:
 
 def contaminated_documents(docs: DataFrame, tests: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document of ``docs`` its words, hit words, matching items and whether any word is hit."""
-    index = scratch.write(positional_index(docs), "positional-index")
+    with text_batches(docs.sparkSession):
+        index = scratch.write(positional_index(docs), "positional-index", ROW_PAGES)
     return search_index(index, tests).select(
         "doc_id",
         "n_words",

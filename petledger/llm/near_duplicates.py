@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from petledger.llm.text_arrays import BLOCK_BYTES, NOT_SPACE, as_bytes
 from petledger.operators.components import connected_components
-from petledger.session import Scratch
+from petledger.session import Scratch, text_batches
 
 SEED = 42
 FEW = 32
@@ -231,7 +231,8 @@ def near_duplicate_groups(
     if distance % 2 or blocks <= distance:
         raise ValueError("distance must be even and smaller than blocks")
     scratch = Scratch(docs.sparkSession)
-    prints = scratch.write(fingerprints(docs, shingle, doc_id, text), "fingerprints")
+    with text_batches(docs.sparkSession):
+        prints = scratch.write(fingerprints(docs, shingle, doc_id, text), "fingerprints")
     distinct = scratch.write(
         prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies")), "distinct-fingerprints"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from petledger.llm.text_arrays import ALPHANUMERIC, NOT_SPACE, as_bytes, text_slices, words_of
 from petledger.llm.training import labelled_texts
-from petledger.session import Scratch
+from petledger.session import Scratch, text_batches
 
 SAMPLE_ROWS = 6000
 LEAST_DOCUMENTS = 5
@@ -210,7 +210,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the chain finds toxic. Rows without an id stay, since they can't be told apart."""
-    scores = score_toxicity(docs, label_categories(labels), ("junk", "toxic"))
-    # Written, so that Spark knows how few they are and need not shuffle all texts to drop them.
-    toxic = Scratch(docs.sparkSession).write(scores.filter("is_toxic and doc_id is not null").select("doc_id").distinct(), "toxic-documents")
+    with text_batches(docs.sparkSession):
+        scores = score_toxicity(docs, label_categories(labels), ("junk", "toxic"))
+        # Written, so that Spark knows how few they are and need not shuffle all texts to drop them.
+        toxic = Scratch(docs.sparkSession).write(scores.filter("is_toxic and doc_id is not null").select("doc_id").distinct(), "toxic-documents")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)

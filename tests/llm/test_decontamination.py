@@ -7,7 +7,7 @@ import random
 import re
 
 from petledger.llm import decontamination as decon
-from petledger.session import Scratch
+from petledger.session import TEXT_BATCH, Scratch, text_batches
 
 
 def words(text):
@@ -59,3 +59,31 @@ def test_proximity_and_clean_documents(spark):
     assert sorted(r["doc_id"] or 0 for r in decon.without_contaminated(table, tests).collect()) == [0, 1, 2]
     assert decon.without_contaminated(table, tests.limit(0)).count() == 4
     assert decon.without_contaminated(table.limit(0), tests).count() == 0
+
+
+def test_each_large_index_row_has_its_own_page(spark):
+    texts = [(i, "a b " * (1 << 20)) for i in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    scratch = Scratch(spark)
+    decon.contaminated_documents(docs, spark.createDataFrame([(1, "c")], "item_id long, text string"), scratch)
+    (path,) = [f for table, where in scratch._written if "positional-index" in where for f in table.inputFiles()]
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+    pages = 0
+    for block in reader.getFooter().getBlocks():
+        (column,) = [c for c in block.getColumns() if c.getPath().toDotString() == "positions"]
+        stats = column.getEncodingStats()
+        pages += sum(stats.getNumDataPagesEncodedAs(e) for e in stats.getDataEncodings())
+    reader.close()
+    assert pages == len(texts)
+
+
+def test_texts_come_in_small_batches(spark):
+    texts = spark.range(200).selectExpr("repeat('made up ', 16384) as text").coalesce(1)
+    sizes = lambda batches: (b.from_pydict({"size": [b.nbytes]}) for b in batches)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with text_batches(spark):
+        found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 5 * TEXT_BATCH and max(found) < 2 * TEXT_BATCH
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
