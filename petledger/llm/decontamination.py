@@ -266,5 +266,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def without_contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
     """``docs`` without those that hold a window of a test item. Rows without an id stay."""
     scratch = Scratch(docs.sparkSession)
-    hit = contaminated_documents(docs, tests, scratch).filter("contaminated").select("doc_id").distinct()
-    return docs.join(scratch.write(hit, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    found = contaminated_documents(docs, tests, scratch).filter("contaminated").select("doc_id").distinct()
+    hit = scratch.write(found, "contaminated")
+    scratch.drop_all(keep=(hit,))
+    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petledger.operators.numbering import number_rows
+from petledger.operators.row_marks import join_marks
 from petledger.session import Scratch
 
 WEIGHTS = (5, 2, 1)
@@ -183,5 +184,4 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     Rows that repeat an id are taken as often as the first of them; rows without an id aren't taken.
     """
     mix = mix_sources(docs, **options).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    kept = docs.drop("copies").join(Scratch(docs.sparkSession).write(mix, "mix"), "doc_id")
-    return kept.select(*[c for c in docs.columns if c != "copies"], "copies")
+    return join_marks(docs.drop("copies"), mix, "doc_id", "copies")

@@ -69,3 +69,16 @@ def test_taking_the_mix(spark):
     assert taken.columns == ["doc_id", "text", "source", "copies"]
     assert {r["copies"] for r in taken.collect()} <= {1, 2}
     assert mixing.take_mix(docs.limit(0)).count() == 0
+
+
+def test_texts_are_not_moved_for_a_long_list_of_taken_documents(spark, tmp_path):
+    spark.createDataFrame(documents(), "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        taken = mixing.take_mix(spark.read.parquet(f"{tmp_path}/documents"))
+        plan = taken._jdf.queryExecution().executedPlan().toString()
+        assert taken.count() > 300
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
